@@ -234,19 +234,25 @@ def incremental_keyed_load(
     return result
 
 
+def keyed_requests(docs: DataFrame) -> DataFrame:
+    """What a restartable keyed load sends: the last row per id (``row_seq`` order) and id-less rows."""
+    reduced = latest_per_key(docs, "record_id", ["row_seq"])
+    return reduced.unionByName(docs.filter(F.col("record_id").isNull())).drop("row_seq")
+
+
 def keyed_reload(docs: DataFrame, index: str, folder: str) -> tuple[DataFrame, dict]:
     """A keyed load that can be rerun after stopping part-way and ends as if it ran once.
 
     Repeated ids are reduced to their last row before sending, so every
     request carries one final document per id and resending any of them
-    changes nothing. Rows without id cannot be resent safely; their number is
-    reported.
+    changes nothing. Rows without id cannot be resent safely; they are counted
+    and left out of the load.
     """
-    reduced = latest_per_key(docs, "record_id", ["row_seq"]).drop("row_seq")
     without_id = docs.filter(F.col("record_id").isNull()).count()
     if without_id:
-        log.warning("%d rows without id may be stored twice by a restart", without_id)
-    content, report = spooled_load(reduced, index, "record_id", folder)
+        log.warning("%d rows without id are not sent: a restart could store them twice", without_id)
+    keyed = keyed_requests(docs).filter(F.col("record_id").isNotNull())
+    content, report = spooled_load(keyed, index, "record_id", folder)
     report["unsafe_without_id"] = without_id
     return content.filter(~F.col("generated")).select("doc_id", "source"), report
 
