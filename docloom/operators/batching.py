@@ -204,7 +204,7 @@ BODY_SCHEMA = (
 )
 
 
-def _string_slices(arr: pa.Array):
+def string_slices(arr: pa.Array):
     """Offsets and data buffer of a string array, for zero-copy slicing of runs of values."""
     if isinstance(arr, pa.ChunkedArray):
         arr = arr.combine_chunks()
@@ -265,7 +265,7 @@ def bulk_bodies(
         for rb, numbers in cut_stream(batches, "shard", "_size", max_docs, max_bytes):
             shards = rb.column("shard").to_numpy(zero_copy_only=False)
             sizes = rb.column("_size").to_numpy(zero_copy_only=False)
-            offsets, data = _string_slices(rb.column("_entry"))
+            offsets, data = string_slices(rb.column("_entry"))
             closed: list[_OpenBody] = []
             # runs of rows with the same (shard, batch_no)
             key_change = np.flatnonzero((shards[1:] != shards[:-1]) | (numbers[1:] != numbers[:-1])) + 1

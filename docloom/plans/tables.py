@@ -63,7 +63,7 @@ def events_props_nested(spark: SparkSession, root: str) -> DataFrame:
 def events_invalid_props(spark: SparkSession, root: str) -> DataFrame:
     """Events whose ``props`` cannot be embedded, with the reason."""
     events = read_table(spark, root, "events").select("event_id", "props")
-    return json_problem_rows(events, "props")
+    return json_problem_rows(events, "props").select("event_id", "props", "reason")
 
 
 def documents_size_batches(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,8 @@ def _options(**extra):
 def _batches(n, size=10):
     actions = [json.dumps({"index": {"_id": str(i)}}, separators=(",", ":")) for i in range(n)]
     docs = [json.dumps({"record_id": i, "pad": "x" * (size - 20)}, separators=(",", ":")) for i in range(n)]
-    return [pa.RecordBatch.from_pydict({"action": actions, "doc": docs, "doc_bytes": [len(d) for d in docs]})]
+    entries = [f"{a}\n{d}\n" for a, d in zip(actions, docs)]
+    return [pa.RecordBatch.from_pydict({"entry": entries, "doc_bytes": [len(d) for d in docs]})]
 
 
 def _bulk_posts(t):
