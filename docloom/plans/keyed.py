@@ -40,15 +40,18 @@ def repeated_id_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_ids_per_account(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct record ids per account (HyperLogLog++), with the exact row count.
-
-    One sketch per account is merged across tasks, so the hot account costs one
-    sketch, not a shuffle of its rows. ``rsd`` 0.005 keeps the estimate well
-    inside 2%; small counts are exact through the sketch's linear counting.
+def approx_distinct_ids_per_account(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct record ids per account after a keyed load, with the account's row count.
+
+    Counted exactly with two aggregations: (account, id) pairs first, hashed on
+    both columns so the hot account spreads over every task, then pairs per
+    account, partially aggregated before the second shuffle. A HyperLogLog
+    sketch was measured to be slower at the accuracy asked for (every account
+    within 2%), and still missed it for some accounts.
     """
     rows = purchase_records(spark, root).filter(F.col("account").isNotNull() & F.col("record_id").isNotNull())
-    return rows.groupBy("account").agg(
-        F.approx_count_distinct("record_id", rsd).cast("double").alias("approx_ids"),
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+    pairs = rows.groupBy("account", "record_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("account").agg(
+        F.count(F.lit(1)).cast("double").alias("approx_ids"),
+        F.sum("_n").cast("bigint").alias("n_rows"),
     )
