@@ -148,3 +148,64 @@ FROM d LEFT JOIN load_runs l ON d.load_id = l.load_id
 WHERE d.error_type IS NOT NULL
 GROUP BY l.index_name, d.error_type
 """
+
+# Reference SQL (DuckDB) shared by the reply checks: copies removed, and per
+# request its processed attempt (greatest with status 200) and last attempt.
+_REPLY_BASE = """
+WITH d AS (SELECT DISTINCT ON (load_id, request_no, attempt, item_pos) * FROM bulk_replies),
+req AS (SELECT load_id, request_no, count(DISTINCT attempt) AS attempts,
+               max(attempt) FILTER (WHERE http_status = 200) AS processed, max(attempt) AS last_attempt
+        FROM d GROUP BY load_id, request_no),
+items AS (SELECT d.*, CASE WHEN d.item_status IN (200, 201) THEN 'accepted' WHEN d.item_status = 429 THEN 'retry'
+                      ELSE 'rejected' END AS outcome
+          FROM d JOIN req ON d.load_id = req.load_id AND d.request_no = req.request_no AND d.attempt = req.processed
+          WHERE d.http_status = 200 AND d.item_pos IS NOT NULL),
+unprocessed AS (SELECT d.* FROM d JOIN req ON d.load_id = req.load_id AND d.request_no = req.request_no
+                                         AND d.attempt = req.last_attempt
+                WHERE req.processed IS NULL)
+"""
+
+# Reference SQL (DuckDB): overloaded items, and requests whose last attempt was refused with 429 or 5xx.
+RESEND_ITEMS_SQL = _REPLY_BASE + """
+SELECT load_id, request_no, item_pos, doc_id, 'item' AS scope FROM items WHERE outcome = 'retry'
+UNION ALL
+SELECT DISTINCT load_id, request_no, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), 'request' FROM unprocessed
+WHERE http_status = 429 OR http_status >= 500
+"""
+
+# Reference SQL (DuckDB): rejected items, and requests refused for good with a 4xx other than 429.
+REJECTED_ITEMS_QUARANTINE_SQL = _REPLY_BASE + """
+SELECT load_id, request_no, item_pos, doc_id, item_status AS status, error_type, error_reason, 'item' AS scope
+FROM items WHERE outcome = 'rejected'
+UNION ALL
+SELECT load_id, request_no, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), http_status, error_type, error_reason,
+       'request'
+FROM unprocessed WHERE http_status >= 400 AND http_status < 500 AND http_status <> 429
+"""
+
+# Reference SQL (DuckDB): per load run, requests, outcomes and the task report total.
+LOAD_ACCEPTANCE_REPORT_SQL = _REPLY_BASE + """,
+r AS (SELECT load_id, count(*) AS requests, count(*) FILTER (WHERE processed IS NULL) AS failed FROM req GROUP BY load_id),
+i AS (SELECT load_id, count(*) AS items, count(*) FILTER (WHERE outcome = 'accepted') AS accepted,
+             count(*) FILTER (WHERE outcome = 'retry') AS retry, count(*) FILTER (WHERE outcome = 'rejected') AS rejected
+      FROM items GROUP BY load_id),
+tr AS (SELECT DISTINCT load_id, task_index, attempt, inserted FROM task_reports),
+tl AS (SELECT load_id, task_index, inserted FROM tr
+       QUALIFY row_number() OVER (PARTITION BY load_id, task_index ORDER BY attempt DESC) = 1),
+t AS (SELECT load_id, sum(inserted) AS rows_inserted FROM tl GROUP BY load_id)
+SELECT l.load_id,
+       CAST(coalesce(r.requests, 0) AS BIGINT) AS requests, CAST(coalesce(i.items, 0) AS BIGINT) AS items,
+       CAST(coalesce(i.accepted, 0) AS BIGINT) AS accepted, CAST(coalesce(i.retry, 0) AS BIGINT) AS retry,
+       CAST(coalesce(i.rejected, 0) AS BIGINT) AS rejected, CAST(coalesce(r.failed, 0) AS BIGINT) AS failed_requests,
+       CAST(t.rows_inserted AS BIGINT) AS reported_inserted,
+       coalesce(r.requests, 0) > 0 AND coalesce(i.retry, 0) = 0 AND coalesce(i.rejected, 0) = 0
+           AND coalesce(r.failed, 0) = 0 AS complete
+FROM load_runs l LEFT JOIN r ON l.load_id = r.load_id LEFT JOIN i ON l.load_id = i.load_id
+     LEFT JOIN t ON l.load_id = t.load_id
+"""
+
+# Reference SQL (DuckDB): accepted items per load and UTC minute of their reply.
+ACCEPTED_ITEMS_PER_MINUTE_SQL = _REPLY_BASE + """
+SELECT load_id, date_trunc('minute', replied_at) AS window_start, CAST(count(*) AS BIGINT) AS accepted
+FROM items WHERE outcome = 'accepted' GROUP BY load_id, date_trunc('minute', replied_at)
+"""

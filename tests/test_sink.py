@@ -216,6 +216,7 @@ def test_names_auth_and_generations():
     assert name_problem("purchases") is None
     for bad in ["Purchases", "_hidden", "tmp#load", "x" * 261, ".", ""]:
         assert name_problem(bad) is not None
+    # made-up credentials, only to check the header encoding
     assert basic_auth_header("username", "password") == "Basic dXNlcm5hbWU6cGFzc3dvcmQ="
     assert generation_for("purchases", dt.datetime(2015, 1, 27, 19, 23, 49, tzinfo=dt.timezone.utc)) == "purchases_20150127-192349"
 
