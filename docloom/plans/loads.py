@@ -281,3 +281,13 @@ def jsonl_file_load(spark: SparkSession, root: str) -> DataFrame:
         last, "purchases_inbound", "id", f"{folder}/index", fill_null_for_empty_column="true"
     )
     return content.select("doc_id", "source")
+
+
+# Reference SQL (DuckDB): readers of the published name see exactly the input rows.
+GENERATION_PUBLISH_SQL = "SELECT * FROM purchase_records"
+
+# Reference SQL (DuckDB): after the second publish readers see only the open orders.
+ORDERS_PUBLISH_TWO_GENERATIONS_SQL = "SELECT * FROM orders WHERE o_orderstatus = 'O'"
+
+# Reference SQL (DuckDB): a correct export reads back every order unchanged.
+ORDERS_EXPORT_ROUNDTRIP_SQL = "SELECT 'same' AS status, CAST(count(*) AS BIGINT) AS n FROM orders"

@@ -169,3 +169,12 @@ SELECT row_seq,
        CAST((row_number() OVER (PARTITION BY row_seq % 16 ORDER BY row_seq) - 1) // 1000 AS BIGINT) AS batch_no
 FROM purchase_records
 """
+
+# Reference SQL (DuckDB) for the action lines: the index action with the decimal id, or an empty one.
+DOCUMENT_ACTIONS_SQL = """
+SELECT row_seq,
+       CASE WHEN record_id IS NULL THEN '{"index":{}}'
+            ELSE '{"index":{"_id":"' || CAST(record_id AS VARCHAR) || '"}}' END AS action,
+       record_id IS NOT NULL AS has_id
+FROM purchase_records
+"""
