@@ -34,6 +34,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docloom.functions.documents import bulk_entry
+
 DEFAULT_MAX_DOCS = 1000
 DEFAULT_MAX_BYTES = 5242880
 
@@ -241,7 +243,7 @@ def bulk_bodies(
         shard_col.cast("int").alias("shard"),
         *[c.alias(n) for c, n in zip(order_cols, order_names)],
         F.col("doc_bytes").cast("bigint").alias("_size"),
-        F.concat(F.col("action"), F.lit("\n"), F.col("doc"), F.lit("\n")).alias("_entry"),
+        bulk_entry(F.col("action"), F.col("doc")).alias("_entry"),
     )
     ordered = _partition_sorted(narrow, "shard", [F.col(n) for n in order_names])
     schema = BODY_SCHEMA + (", body string" if with_body else "")

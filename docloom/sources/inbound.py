@@ -21,7 +21,6 @@ from docloom.functions import typed_json as tj
 from docloom.functions.json_text import json_text_is_valid
 
 CSV_COLUMNS = ["id", "account", "time", "purchase", "flg", "score", "comment"]
-CSV_HEADER = ",".join(CSV_COLUMNS)
 BYTE_ORDER_MARK = "\ufeff"
 
 # One CSV field: quoted (with "" as an escaped quote) or unquoted without quotes or commas.
