@@ -45,11 +45,3 @@ SELECT file_name, CAST(max(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS
 FROM c GROUP BY file_name HAVING max(n) > 1
 """
 
-
-def csv_line_counts(parsed: DataFrame) -> DataFrame:
-    """Lines read, valid and quarantined (for load reports)."""
-    return parsed.agg(
-        F.count(F.lit(1)).cast("bigint").alias("read"),
-        F.count(F.when(F.col("valid"), 1)).cast("bigint").alias("valid"),
-        F.count(F.when(~F.col("valid"), 1)).cast("bigint").alias("quarantined"),
-    )

@@ -262,10 +262,12 @@ def csv_file_load(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "csv_file_load")
     parsed = inbound.parse_csv(read_table(spark, root, "record_lines"))
     inbound.quarantine(parsed).write.parquet(f"{folder}/quarantine")
+    counts = line_counts(parsed)
     rows = inbound.typed_rows(parsed)
     last = latest_per_key(rows, "id", ["file_name", "line_no"]).select(*inbound.CSV_COLUMNS)
     content, report = spooled_load(last, "purchases_inbound", "id", f"{folder}/index")
-    log.info("csv load: %d rows sent", report["rows_sent"])
+    log.info("csv load: %d lines read, %d valid, %d quarantined, %d documents sent",
+             counts["read"], counts["valid"], counts["quarantined"], report["rows_sent"])
     return content.select("doc_id", "source")
 
 
@@ -274,15 +276,28 @@ def jsonl_file_load(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "jsonl_file_load")
     parsed = inbound.parse_jsonl(read_table(spark, root, "record_lines"))
     inbound.quarantine(parsed).write.parquet(f"{folder}/quarantine")
+    counts = line_counts(parsed)
     rows = inbound.typed_rows(parsed)
     keyed = latest_per_key(rows, "id", ["file_name", "line_no"])
     last = keyed.unionByName(rows.filter(F.col("id").isNull())).select(*inbound.CSV_COLUMNS)
-    content, _ = spooled_load(
+    content, report = spooled_load(
         last, "purchases_inbound", "id", f"{folder}/index", fill_null_for_empty_column="true"
     )
+    log.info("json-lines load: %d lines read, %d valid, %d quarantined, %d documents sent",
+             counts["read"], counts["valid"], counts["quarantined"], report["rows_sent"])
     return content.select("doc_id", "source")
 
 
+def line_counts(parsed: DataFrame) -> dict:
+    """Lines read, valid and quarantined, in one aggregation."""
+    row = parsed.agg(
+        F.count(F.lit(1)).alias("read"),
+        F.count(F.when(F.col("valid"), 1)).alias("valid"),
+        F.count(F.when(~F.col("valid"), 1)).alias("quarantined"),
+    ).first()
+    return row.asDict()
+
+
 # Reference SQL (DuckDB): readers of the published name see exactly the input rows.
 GENERATION_PUBLISH_SQL = "SELECT * FROM purchase_records"
 

@@ -90,3 +90,20 @@ def test_tables_cover_every_line(spark, sf001):
 def test_repeated_files(spark, sf001):
     out = plans.repeated_file_deliveries(spark, sf001).collect()
     assert out and all(r.copies > 1 for r in out)
+
+
+def test_option_checks_agree(spark, sf001):
+    """The driver-side checks of one job and the table-wide checks give the same codes."""
+    from docloom.operators.options import option_errors, validate_runs
+
+    runs = spark.read.parquet(f"{sf001}/load_runs.parquet")
+    columns = spark.read.parquet(f"{sf001}/purchase_records.parquet").columns
+    table = {r.load_id: r.errors for r in validate_runs(runs, columns).collect()}
+    for r in runs.collect():
+        options = {
+            "mode": r.mode, "auth_method": r.auth_method, "user": r.user_name,
+            "password": "made-up" if r.password_set else None, "nodes": r.nodes, "index": r.index_name,
+            "index_type": r.index_type, "require_index_type": True, "id": r.id_column,
+            "bulk_actions": r.bulk_actions, "bulk_size": r.bulk_size, "time_zone": r.time_zone,
+        }
+        assert option_errors(options, columns) == list(table[r.load_id]), r.load_id
