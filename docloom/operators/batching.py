@@ -178,14 +178,40 @@ def assign_batches(
 
 
 def assign_count_batches(
-    df: DataFrame, shard: Column | str, order_by: Sequence[str | Column], max_docs: int = DEFAULT_MAX_DOCS
+    df: DataFrame,
+    shard: Column | str,
+    order_by: Sequence[str | Column],
+    max_docs: int = DEFAULT_MAX_DOCS,
+    bucket_bits: int | None = None,
 ) -> DataFrame:
-    """Adds ``shard`` (int) and ``batch_no = (rank - 1) div max_docs`` within each shard."""
+    """Adds ``shard`` (int) and ``batch_no = (rank - 1) div max_docs`` within each shard.
+
+    Without ``bucket_bits`` the rank is a window per shard, so a shard is
+    ranked by one task. With ``bucket_bits`` and a single integer order column
+    whose values are distinct, the rank is computed in parallel and exactly:
+    rows are grouped by shard and ``order >> bucket_bits`` (an integer floor),
+    ranked inside their bucket, and offset by the row count of the shard's
+    earlier buckets (a prefix sum over the small table of bucket counts).
+    Distinct values put at most ``2 ** bucket_bits`` rows in a bucket, so no
+    task holds more.
+    """
     check_limits(max_docs, None)
     shard_col = F.col(shard) if isinstance(shard, str) else shard
     with_shard = df.withColumn("shard", shard_col.cast("int"))
-    rank = F.row_number().over(Window.partitionBy("shard").orderBy(*order_by))
-    return with_shard.withColumn("batch_no", F.floor((rank - 1) / F.lit(max_docs)).cast("bigint"))
+    if bucket_bits is None:
+        rank = F.row_number().over(Window.partitionBy("shard").orderBy(*order_by))
+        return with_shard.withColumn("batch_no", F.floor((rank - 1) / F.lit(max_docs)).cast("bigint"))
+    if len(order_by) != 1:
+        raise ValueError("bucketed ranking needs one integer order column")
+    order = F.col(order_by[0]) if isinstance(order_by[0], str) else order_by[0]
+    bucketed = with_shard.withColumn("_bucket", F.shiftright(order.cast("bigint"), bucket_bits))
+    counts = bucketed.groupBy("shard", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("shard", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy("shard", "_bucket").orderBy(order))
+    ranked = bucketed.withColumn("_rank", inside).join(offsets, ["shard", "_bucket"])
+    batch_no = F.floor((F.col("_offset") + F.col("_rank") - 1) / F.lit(max_docs)).cast("bigint")
+    return ranked.withColumn("batch_no", batch_no).drop("_bucket", "_rank", "_offset")
 
 
 @dataclass

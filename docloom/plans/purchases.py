@@ -93,10 +93,20 @@ def _shard() -> F.Column:
     return F.pmod(F.col("row_seq"), F.lit(SHARDS))
 
 
+# Rows per ranking bucket when batching by count, as a power of two: row_seq
+# values are distinct, so a bucket holds at most 2**20 rows of a shard.
+RANK_BUCKET_BITS = 20
+
+
 def batch_by_count(spark: SparkSession, root: str, max_docs: int = 1000) -> DataFrame:
-    """Batch number of every record: shards of ``row_seq mod 16``, ``max_docs`` per batch."""
+    """Batch number of every record: shards of ``row_seq mod 16``, ``max_docs`` per batch.
+
+    ``row_seq`` is unique, so shards are ranked in parallel buckets of ``row_seq``
+    rather than one task per shard.
+    """
     rows = purchase_records(spark, root).select("row_seq")
-    return assign_count_batches(rows, _shard(), ["row_seq"], max_docs).select("row_seq", "shard", "batch_no")
+    batches = assign_count_batches(rows, _shard(), ["row_seq"], max_docs, bucket_bits=RANK_BUCKET_BITS)
+    return batches.select("row_seq", "shard", "batch_no")
 
 
 def batch_by_bytes(spark: SparkSession, root: str, max_docs: int = 1000, max_bytes: int = 65536) -> DataFrame:
