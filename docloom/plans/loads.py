@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -258,14 +259,21 @@ def keyed_reload(docs: DataFrame, index: str, folder: str) -> tuple[DataFrame, d
 
 
 def csv_file_load(spark: SparkSession, root: str) -> DataFrame:
-    """Inbound CSV files loaded keyed by id; bad lines go to a quarantine table."""
+    """Inbound CSV files loaded keyed by id; bad lines go to a quarantine table.
+
+    The parsed lines feed the quarantine table, the counts and the load, so
+    they are persisted for the job (memory, then disk) and released after it.
+    """
     folder = run_folder(spark, "csv_file_load")
-    parsed = inbound.parse_csv(read_table(spark, root, "record_lines"))
-    inbound.quarantine(parsed).write.parquet(f"{folder}/quarantine")
-    counts = line_counts(parsed)
-    rows = inbound.typed_rows(parsed)
-    last = latest_per_key(rows, "id", ["file_name", "line_no"]).select(*inbound.CSV_COLUMNS)
-    content, report = spooled_load(last, "purchases_inbound", "id", f"{folder}/index")
+    parsed = inbound.parse_csv(read_table(spark, root, "record_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inbound.quarantine(parsed).write.parquet(f"{folder}/quarantine")
+        counts = line_counts(parsed)
+        rows = inbound.typed_rows(parsed)
+        last = latest_per_key(rows, "id", ["file_name", "line_no"]).select(*inbound.CSV_COLUMNS)
+        content, report = spooled_load(last, "purchases_inbound", "id", f"{folder}/index")
+    finally:
+        parsed.unpersist()
     log.info("csv load: %d lines read, %d valid, %d quarantined, %d documents sent",
              counts["read"], counts["valid"], counts["quarantined"], report["rows_sent"])
     return content.select("doc_id", "source")
@@ -274,15 +282,18 @@ def csv_file_load(spark: SparkSession, root: str) -> DataFrame:
 def jsonl_file_load(spark: SparkSession, root: str) -> DataFrame:
     """Inbound JSON-lines files loaded keyed by id with null fill on; bad lines quarantined."""
     folder = run_folder(spark, "jsonl_file_load")
-    parsed = inbound.parse_jsonl(read_table(spark, root, "record_lines"))
-    inbound.quarantine(parsed).write.parquet(f"{folder}/quarantine")
-    counts = line_counts(parsed)
-    rows = inbound.typed_rows(parsed)
-    keyed = latest_per_key(rows, "id", ["file_name", "line_no"])
-    last = keyed.unionByName(rows.filter(F.col("id").isNull())).select(*inbound.CSV_COLUMNS)
-    content, report = spooled_load(
-        last, "purchases_inbound", "id", f"{folder}/index", fill_null_for_empty_column="true"
-    )
+    parsed = inbound.parse_jsonl(read_table(spark, root, "record_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inbound.quarantine(parsed).write.parquet(f"{folder}/quarantine")
+        counts = line_counts(parsed)
+        rows = inbound.typed_rows(parsed)
+        keyed = latest_per_key(rows, "id", ["file_name", "line_no"])
+        last = keyed.unionByName(rows.filter(F.col("id").isNull())).select(*inbound.CSV_COLUMNS)
+        content, report = spooled_load(
+            last, "purchases_inbound", "id", f"{folder}/index", fill_null_for_empty_column="true"
+        )
+    finally:
+        parsed.unpersist()
     log.info("json-lines load: %d lines read, %d valid, %d quarantined, %d documents sent",
              counts["read"], counts["valid"], counts["quarantined"], report["rows_sent"])
     return content.select("doc_id", "source")
