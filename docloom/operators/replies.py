@@ -66,10 +66,9 @@ def item_outcomes(replies: DataFrame) -> DataFrame:
 def unprocessed_requests(replies: DataFrame) -> DataFrame:
     """Requests with no processed attempt, with the status and error of their last attempt."""
     rows = distinct_replies(replies)
-    summary = request_summary(rows).filter(F.col("processed_attempt").isNull())
-    last = rows.join(summary, REQUEST).filter(F.col("http_status") == F.col("last_status"))
-    last = last.groupBy(*REQUEST).agg(
-        F.max_by(F.struct("attempt", "http_status", "error_type", "error_reason"), "attempt").alias("_a")
+    summary = request_summary(rows).filter(F.col("processed_attempt").isNull()).select(*REQUEST)
+    last = rows.join(summary, REQUEST).groupBy(*REQUEST).agg(
+        F.max_by(F.struct("http_status", "error_type", "error_reason"), "attempt").alias("_a")
     )
     return last.select(*REQUEST, F.col("_a.http_status").alias("status"), "_a.error_type", "_a.error_reason")
 
