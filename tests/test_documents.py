@@ -12,25 +12,25 @@ from pyspark.sql import functions as F
 
 from docloom.functions.documents import action_line, document, id_text, to_documents, timestamp_text
 from docloom.plans import purchases
-from reference_encoder import document as py_document
+from plain_encoder import document as py_document
 
 TYPED = "id bigint, account bigint, time timestamp, purchase timestamp, flg boolean, score double, comment string"
 
 
 def test_typed_golden_row(spark):
-    df = spark.createDataFrame([(1, 32864, 1422386629, 1422316800, True, 123.45, "embulk")],
+    df = spark.createDataFrame([(1, 32864, 1422386629, 1422316800, True, 123.45, "sample")],
                                "id long, account long, t long, p long, flg boolean, score double, comment string")
     df = df.select("id", "account", F.timestamp_seconds("t").alias("time"), F.timestamp_seconds("p").alias("purchase"),
                    "flg", "score", "comment")
     doc = json.loads(to_documents(df, "id").first().doc)
     assert doc == {"id": 1, "account": 32864, "time": "2015-01-27T19:23:49.000+0000",
-                   "purchase": "2015-01-27T00:00:00.000+0000", "flg": True, "score": 123.45, "comment": "embulk"}
+                   "purchase": "2015-01-27T00:00:00.000+0000", "flg": True, "score": 123.45, "comment": "sample"}
 
 
 def test_string_dates_pass_through_and_null_fill(spark):
     schema = "id long, account long, time string, purchase string, flg boolean, score double, comment string"
-    df = spark.createDataFrame([(1, 32864, "2015-01-27 19:23:49", "2015-01-27", True, 123.45, "embulk"),
-                                (2, None, None, "2015-01-27", True, 123.45, "embulk")], schema)
+    df = spark.createDataFrame([(1, 32864, "2015-01-27 19:23:49", "2015-01-27", True, 123.45, "sample"),
+                                (2, None, None, "2015-01-27", True, 123.45, "sample")], schema)
     docs = {r.doc_id: r.doc for r in to_documents(df, "id", fill_null=True).collect()}
     assert json.loads(docs["1"])["time"] == "2015-01-27 19:23:49"
     assert docs["2"].startswith('{"id":2,"account":null,"time":null,"purchase":"2015-01-27"')
