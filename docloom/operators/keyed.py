@@ -6,7 +6,8 @@ therefore leaves, per id, the last row, plus every id-less row.
 
 The reduction is a ``groupBy`` with ``max_by``: Spark aggregates partially on
 the map side, so a hot id (or a hot account) is reduced inside each task before
-the shuffle and never gathers its rows into one task.
+the shuffle and never gathers its rows into one task. Stored and incoming
+documents are matched with sort-merge joins, since both grow with the data.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def apply_index_actions(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     ``doc_id``, ``source``, ``from_input``.
     """
     keyed_in = incoming.filter(F.col("doc_id").isNotNull())
-    kept = existing.join(keyed_in.select("doc_id"), "doc_id", "left_anti")
+    kept = existing.join(keyed_in.select("doc_id").hint("merge"), "doc_id", "left_anti")
     return (
         kept.select("doc_id", "source", F.lit(False).alias("from_input"))
         .unionByName(keyed_in.select("doc_id", "source", F.lit(True).alias("from_input")))

@@ -8,7 +8,8 @@ logged twice; every function here removes such copies first.
 
 Items are grouped by request before any per-load aggregation, so the largest
 group is one request (bounded by ``bulk_actions``), and per-load counts are
-partial aggregations.
+partial aggregations. Items are joined to their request's summary with a
+sort-merge join: both sides grow with the replies, so neither is broadcast.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def item_outcomes(replies: DataFrame) -> DataFrame:
     rows = distinct_replies(replies)
     summary = request_summary(rows)
     items = rows.filter((F.col("http_status") == 200) & F.col("item_pos").isNotNull())
-    joined = items.join(summary, REQUEST).filter(F.col("attempt") == F.col("processed_attempt"))
+    joined = items.join(summary.hint("merge"), REQUEST).filter(F.col("attempt") == F.col("processed_attempt"))
     return joined.select(
         "load_id",
         "request_no",
@@ -67,7 +68,7 @@ def unprocessed_requests(replies: DataFrame) -> DataFrame:
     """Requests with no processed attempt, with the status and error of their last attempt."""
     rows = distinct_replies(replies)
     summary = request_summary(rows).filter(F.col("processed_attempt").isNull()).select(*REQUEST)
-    last = rows.join(summary, REQUEST).groupBy(*REQUEST).agg(
+    last = rows.join(summary.hint("merge"), REQUEST).groupBy(*REQUEST).agg(
         F.max_by(F.struct("http_status", "error_type", "error_reason"), "attempt").alias("_a")
     )
     return last.select(*REQUEST, F.col("_a.http_status").alias("status"), "_a.error_type", "_a.error_reason")

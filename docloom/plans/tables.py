@@ -86,7 +86,8 @@ def documents_with_labels(spark: SparkSession, root: str) -> DataFrame:
     """Text documents with their quality labels; unlabeled documents lack the label keys."""
     docs = read_table(spark, root, "documents")
     labels = read_table(spark, root, "labels").select("doc_id", "quality", "toxic")
-    joined = docs.join(labels, "doc_id", "left")
+    # labels grow with the documents: sort-merge, never a broadcast
+    joined = docs.join(labels.hint("merge"), "doc_id", "left")
     return joined.select(
         id_text(F.col("doc_id")).alias("doc_id"),
         document(joined, [*DOCUMENT_COLUMNS, "quality", "toxic"]).alias("doc"),
@@ -138,7 +139,8 @@ def orders_nested_lines(spark: SparkSession, root: str) -> DataFrame:
     per_order = encoded.groupBy("l_orderkey").agg(
         F.array_sort(F.collect_list(F.struct("_n", "_text"))).alias("_lines")
     )
-    joined = orders.join(per_order, orders.o_orderkey == per_order.l_orderkey, "left")
+    # both sides grow with the data: sort-merge on the order key, never a broadcast
+    joined = orders.join(per_order.hint("merge"), orders.o_orderkey == per_order.l_orderkey, "left")
     line_texts = F.coalesce(F.transform("_lines", lambda x: x["_text"]), F.array().cast("array<string>"))
     order_doc = document(joined, ORDER_COLUMNS)
     # the order document with one more key, lines, holding the already-encoded objects

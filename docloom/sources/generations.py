@@ -103,7 +103,7 @@ def keyed_load(
     result = apply_index_actions(existing, incoming)
     generation = publish(result, name, at, database, drop_previous, allow_empty=True)
     stored = existing.sparkSession.table(f"{database}.{generation}" if database else generation)
-    replaced_ids = existing.select("doc_id").join(incoming.select("doc_id"), "doc_id", "left_semi")
+    replaced_ids = existing.select("doc_id").join(incoming.select("doc_id").hint("merge"), "doc_id", "left_semi")
     counts = stored.agg(
         F.count(F.when(~F.col("from_input"), 1)).alias("kept"),
         F.count(F.when(F.col("from_input"), 1)).alias("from_input"),
