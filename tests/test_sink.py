@@ -229,3 +229,46 @@ def test_spool_load_end_to_end(spark, tmp_path):
 
     content = replay(read_bulk_files(spark, str(tmp_path / "purchases"))).collect()
     assert len(content) == 3 and sorted(r.source for r in content if r.generated) == ['{"comment":"c"}'] * 2
+
+
+def test_http_transport_builds_requests(monkeypatch):
+    """No server: urlopen is replaced and every request it would send is recorded."""
+    import io
+    import urllib.error
+
+    from docloom.sources import transport as T
+
+    seen = []
+
+    class Reply(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(req, timeout):
+        seen.append((req.full_url, req.get_method(), dict(req.header_items()), req.data, timeout))
+        if req.full_url.endswith("/missing"):
+            raise urllib.error.HTTPError(req.full_url, 404, "not found", {}, io.BytesIO(b"{}"))
+        return Reply(b'{"ok":true}')
+
+    monkeypatch.setattr(T.urllib.request, "urlopen", fake_urlopen)
+    # made-up credentials, only to check the header
+    http = T.HttpTransport({"nodes": "a.example:9200, b.example:9201", "use_ssl": "true", "auth_method": "basic",
+                            "user": "username", "password": "password", "timeout_millis": "5000"})
+    assert http.request("POST", "/idx/_bulk", b'{"index":{}}\n{}\n', "application/x-ndjson") == (200, b'{"ok":true}')
+    assert http.request("GET", "/missing")[0] == 404
+    url, method, headers, data, timeout = seen[0]
+    assert url.startswith("https://") and url.endswith("/idx/_bulk") and method == "POST" and timeout == 5.0
+    assert headers["Content-type"] == "application/x-ndjson" and headers["Authorization"].startswith("Basic ")
+    assert data == b'{"index":{}}\n{}\n'
+    assert seen[1][3] is None
+    hosts = {u.split("/")[2] for u, *_ in seen}
+    assert hosts <= {"a.example:9200", "b.example:9201"}
+    with pytest.raises(ValueError):
+        T.HttpTransport({"nodes": ""})
+    with pytest.raises(ValueError):
+        T.SpoolTransport({"spool_path": "hdfs://cluster/spool"})
