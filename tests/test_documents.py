@@ -83,11 +83,13 @@ def _equal_docs(spark_doc: str, py_doc: str) -> bool:
     return a.keys() == b.keys() and all(a[k] == b[k] or _same_number_text(str(a[k]), str(b[k])) for k in a)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("zone,fill", [("UTC", False), ("UTC", True), ("Asia/Tokyo", False)])
-def test_whole_table_matches_plain_encoder(spark, sf001, zone, fill):
-    rows = pq.read_table(f"{sf001}/purchase_records.parquet").to_pylist()
+def test_whole_table_matches_plain_encoder(spark, data_dir, folder, zone, fill):
+    root = f"{data_dir}/{folder}"
+    rows = pq.read_table(f"{root}/purchase_records.parquet").to_pylist()
     expected = {r["row_seq"]: py_document(r, purchases.DOCUMENT_COLUMNS, zone, fill) for r in rows}
-    table = purchases.purchase_records(spark, sf001)
+    table = purchases.purchase_records(spark, root)
     got = table.select("row_seq", document(table, purchases.DOCUMENT_COLUMNS, zone, fill).alias("doc")).collect()
     assert len(got) == len(expected)
     bad = [(r.row_seq, r.doc, expected[r.row_seq]) for r in got if not _equal_docs(r.doc, expected[r.row_seq])]
