@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.functions.documents import action_line, document, id_text, timestamp_text, to_documents, utf8_length
+from docloom.functions.documents import action_line, document, id_text, timestamp_text, to_documents
 from docloom.functions.json_text import json_problem_rows, json_text_is_valid
 from docloom.operators.batching import assign_batches, assign_count_batches, bulk_bodies
 from docloom.sources.parquet import read_table
