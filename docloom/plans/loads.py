@@ -200,14 +200,22 @@ def reduced_documents(rows_docs: DataFrame) -> DataFrame:
     return last_write_per_id(rows_docs, "doc_id", ["row_seq"]).select("doc_id", F.col("doc").alias("source"))
 
 
+def record_actions(rows: DataFrame) -> DataFrame:
+    """Reduced index actions (``doc_id``, ``source``) of purchase records, keyed by ``record_id``."""
+    docs = to_documents(rows, "record_id", DOCUMENT_COLUMNS, keep=["row_seq"]).select("row_seq", "doc_id", "doc")
+    return reduced_documents(docs)
+
+
+def arrived_between(rows: DataFrame, since: dt.datetime, until: dt.datetime) -> DataFrame:
+    """Records with ``since < ingested_at <= until``; consecutive windows never share a row."""
+    return rows.filter((F.col("ingested_at") > F.lit(since)) & (F.col("ingested_at") <= F.lit(until)))
+
+
 def _keyed_table_load(spark: SparkSession, root: str, new_rows: DataFrame, purpose: str) -> DataFrame:
     database = _database(spark, purpose)
     publish(live_documents(spark, root), ALIAS, LIVE_PUBLISHED_AT, database)
     existing = spark.table(f"{database}.{ALIAS}")
-    incoming = reduced_documents(
-        to_documents(new_rows, "record_id", DOCUMENT_COLUMNS, keep=["row_seq"]).select("row_seq", "doc_id", "doc")
-    )
-    keyed_load(existing, incoming, ALIAS, DEFAULT_AT, database, drop_previous=False)
+    keyed_load(existing, record_actions(new_rows), ALIAS, DEFAULT_AT, database, drop_previous=False)
     return spark.table(f"{database}.{ALIAS}")
 
 
@@ -225,9 +233,7 @@ def incremental_keyed_load(
     spark: SparkSession, root: str, since: dt.datetime = INCREMENT_FROM, until: dt.datetime = INCREMENT_TO
 ) -> DataFrame:
     """Keyed load of the records that arrived in ``(since, until]``; the watermark moves after success."""
-    rows = purchase_records(spark, root).filter(
-        (F.col("ingested_at") > F.lit(since)) & (F.col("ingested_at") <= F.lit(until))
-    )
+    rows = arrived_between(purchase_records(spark, root), since, until)
     result = _keyed_table_load(spark, root, rows, "incremental_keyed_load")
     watermark = run_folder(spark, "incremental_watermark")
     spark.createDataFrame([(until,)], "watermark timestamp").write.mode("overwrite").parquet(watermark)
