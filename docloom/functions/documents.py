@@ -71,16 +71,19 @@ def document(
     time_zone: str = "UTC",
     fill_null: bool = False,
     json_columns: Sequence[str] = (),
+    values: dict[str, Column] | None = None,
 ) -> Column:
     """The JSON document of each row: the given columns (all by default), in order.
 
     ``json_columns`` hold JSON text that is embedded as a nested value rather
     than a quoted string; rows whose text is not valid JSON must be set aside
     first (see :func:`docloom.functions.json_text.json_text_is_valid`), since the
-    embedding fails loudly on them.
+    embedding fails loudly on them. ``values`` gives the value of some keys
+    directly, e.g. a variant already parsed.
     """
     names = list(columns) if columns is not None else list(df.columns)
-    values = [_document_value(df, n, json_columns) for n in names]
+    given = values or {}
+    values = [given[n].alias(n) if n in given else _document_value(df, n, json_columns) for n in names]
     return F.to_json(F.struct(*values), json_options(time_zone, fill_null))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.functions.documents import action_line, document, id_text, timestamp_text, to_documents
-from docloom.functions.json_text import json_problem_rows, json_text_is_valid
+from docloom.functions.json_text import embedded_json, json_in_array, json_problem_rows, json_text_is_valid
 from docloom.operators.batching import assign_batches, assign_count_batches, bulk_bodies
 from docloom.sources.parquet import read_table
 
@@ -68,11 +68,10 @@ def nested_documents(spark: SparkSession, root: str) -> DataFrame:
 
     Records whose ``attrs`` is not embeddable are left out; :func:`invalid_json_attrs` lists them.
     """
-    rows = purchase_records(spark, root)
-    valid = rows.filter(F.coalesce(json_text_is_valid(F.col("attrs")), F.lit(True)))
-    return valid.select(
-        "row_seq", document(valid, DOCUMENT_COLUMNS + NESTED_COLUMNS, json_columns=["attrs"]).alias("doc")
-    )
+    rows = purchase_records(spark, root).withColumn("_attrs", json_in_array(F.col("attrs")))
+    valid = rows.filter(F.coalesce(json_text_is_valid(F.col("attrs"), F.col("_attrs")), F.lit(True)))
+    nested = {"attrs": embedded_json(F.col("_attrs"))}
+    return valid.select("row_seq", document(valid, DOCUMENT_COLUMNS + NESTED_COLUMNS, values=nested).alias("doc"))
 
 
 def invalid_json_attrs(spark: SparkSession, root: str) -> DataFrame:

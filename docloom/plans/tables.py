@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.functions.documents import document, id_text, to_documents, utc_instant, utf8_length
-from docloom.functions.json_text import json_problem_rows, json_text_is_valid
+from docloom.functions.json_text import embedded_json, json_in_array, json_problem_rows, json_text_is_valid
 from docloom.operators.batching import bulk_bodies
 from docloom.operators.keyed import latest_per_key
 from docloom.sources.parquet import read_table
@@ -55,9 +55,10 @@ def events_latest_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 def events_props_nested(spark: SparkSession, root: str) -> DataFrame:
     """Events with ``props`` embedded as a nested value; rows with invalid JSON are left out."""
-    events = read_table(spark, root, "events")
-    valid = events.filter(F.coalesce(json_text_is_valid(F.col("props")), F.lit(True)))
-    return valid.select("event_id", document(valid, EVENT_COLUMNS, json_columns=["props"]).alias("doc"))
+    events = read_table(spark, root, "events").withColumn("_props", json_in_array(F.col("props")))
+    valid = events.filter(F.coalesce(json_text_is_valid(F.col("props"), F.col("_props")), F.lit(True)))
+    nested = {"props": embedded_json(F.col("_props"))}
+    return valid.select("event_id", document(valid, EVENT_COLUMNS, values=nested).alias("doc"))
 
 
 def events_invalid_props(spark: SparkSession, root: str) -> DataFrame:
