@@ -16,7 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.functions import typed_json as tj
 from docloom.functions.documents import to_documents, utc_instant
 from docloom.operators.keyed import last_write_per_id, latest_per_key
 from docloom.operators.readback import compare, floor_to_millis, status_counts, typed_documents
@@ -54,8 +53,9 @@ def insert_load(spark: SparkSession, root: str) -> DataFrame:
     rows = purchase_records(spark, root).select(*DOCUMENT_COLUMNS)
     content, report = spooled_load(rows, ALIAS, "record_id", run_folder(spark, "insert_load"))
     log.info("insert_load sent %d rows", report["rows_sent"])
-    record_id = tj.as_long(tj.field(F.try_parse_json(F.col("source")), "record_id"))
-    return content.select("doc_id", F.when(~F.col("generated"), record_id).alias("record_id"), "source")
+    # a keyed document's id is the decimal text of its record_id
+    record_id = F.when(~F.col("generated"), F.col("doc_id").cast("bigint"))
+    return content.select("doc_id", record_id.alias("record_id"), "source")
 
 
 def insert_load_without_id(spark: SparkSession, root: str) -> DataFrame:
