@@ -114,7 +114,8 @@ def bulk_file_export(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "bulk_file_export")
     docs = _export_docs(spark, root)
     shards = default_shards(spark)
-    write_bulk_files(docs, folder, F.pmod(F.xxhash64("row_seq"), F.lit(shards)), ["row_seq"])
+    report = write_bulk_files(docs, folder, F.pmod(F.xxhash64("row_seq"), F.lit(shards)), ["row_seq"])
+    log.info("bulk export: %d rows in %d files", report["rows"], report["files"])
     return read_bulk_files(spark, folder).select("file", "action", "doc")
 
 

@@ -70,9 +70,8 @@ def keyed_stream_load(
         docs = to_documents(batch, id_column, columns, keep=[order_column])
         reduced = last_write_per_id(docs, "doc_id", [order_column])
         folder = attempt_folder(target, batch_id)
-        counts = write_bulk_files(reduced, folder, F.pmod(F.xxhash64(order_column), F.lit(shards)), [order_column])
-        sent = counts.agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
-        log.info("micro-batch %d: %d documents sent", batch_id, sent)
+        report = write_bulk_files(reduced, folder, F.pmod(F.xxhash64(order_column), F.lit(shards)), [order_column])
+        log.info("micro-batch %d: %d documents sent in %d requests", batch_id, report["rows"], report["files"])
 
     _run(stream, handle, checkpoint)
 
@@ -103,7 +102,8 @@ def bulk_export_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = to_documents(batch, id_column, columns, keep=[order_column])
         folder = attempt_folder(target, batch_id)
-        write_bulk_files(docs, folder, F.pmod(F.xxhash64(order_column), F.lit(shards)), [order_column])
+        report = write_bulk_files(docs, folder, F.pmod(F.xxhash64(order_column), F.lit(shards)), [order_column])
+        log.info("micro-batch %d: %d pairs written in %d files", batch_id, report["rows"], report["files"])
 
     _run(stream, handle, checkpoint)
 
