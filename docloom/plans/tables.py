@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.functions.documents import document, id_text, to_documents, utc_instant, utf8_length
+from docloom.functions.documents import action_line, document, id_text, to_documents, utc_instant, utf8_length
 from docloom.functions.json_text import embedded_json, json_in_array, json_problem_rows, json_text_is_valid
 from docloom.operators.batching import bulk_bodies
 from docloom.operators.keyed import latest_per_key
@@ -161,3 +161,15 @@ def orders_nested_lines(spark: SparkSession, root: str) -> DataFrame:
         utf8_length(doc).alias("doc_bytes"),
         F.size("_line_texts").cast("int").alias("n_lines"),
     )
+
+
+def orders_nested_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk requests for the orders-with-lines documents: 8 shards, 1000 documents or 5 MiB each."""
+    docs = orders_nested_lines(spark, root).select(
+        F.col("doc_id").cast("bigint").alias("o_orderkey"),
+        action_line(F.col("doc_id")).alias("action"),
+        "doc",
+        "doc_bytes",
+    )
+    bodies = bulk_bodies(docs, F.pmod("o_orderkey", F.lit(8)), ["o_orderkey"], 1000, 5242880)
+    return bodies.select("shard", "batch_no", "n_docs", "doc_bytes", "max_doc_bytes", "body_md5")
