@@ -107,3 +107,62 @@ def test_option_checks_agree(spark, sf001):
             "bulk_actions": r.bulk_actions, "bulk_size": r.bulk_size, "time_zone": r.time_zone,
         }
         assert option_errors(options, columns) == list(table[r.load_id]), r.load_id
+
+
+def _split_csv(line: str):
+    """Fields of one CSV line by the rules, or None when quotes are unbalanced or stray."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            i += 1
+            value = []
+            while True:
+                if i >= n:
+                    return None
+                if line[i] == '"':
+                    if i + 1 < n and line[i + 1] == '"':
+                        value.append('"')
+                        i += 2
+                        continue
+                    i += 1
+                    break
+                value.append(line[i])
+                i += 1
+            fields.append("".join(value))
+        else:
+            j = i
+            while j < n and line[j] not in ',"':
+                j += 1
+            if j < n and line[j] == '"':
+                return None
+            fields.append(line[i:j] or None)
+            i = j
+        if i == n:
+            return fields
+        if line[i] != ",":
+            return None
+        i += 1
+        if i == n:
+            fields.append(None)
+            return fields
+
+
+def test_random_last_fields_match_the_rules(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = ['a', 'b', ',', '"', ' ', 'é', '😀', '""']
+    lines = []
+    for k in range(400):
+        text = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8)))
+        if rng.random() < 0.5:
+            text = '"' + text + '"'
+        lines.append(f"{k},10,2024-01-02 03:04:05,20240102,1,1.5,{text}")
+    parsed = inbound.parse_csv(_lines(spark, "inbound/random.csv", [HEADER] + lines))
+    got = {r.line_no: (r.valid, r.comment) for r in parsed.collect()}
+    for k, line in enumerate(lines):
+        fields = _split_csv(line)
+        ok = fields is not None and len(fields) == 7
+        assert got[k + 2][0] == ok, line
+        if ok:
+            assert got[k + 2][1] == fields[6], line
