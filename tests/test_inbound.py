@@ -166,3 +166,38 @@ def test_random_last_fields_match_the_rules(spark):
         assert got[k + 2][0] == ok, line
         if ok:
             assert got[k + 2][1] == fields[6], line
+
+
+def test_random_json_lines_match_the_rules(spark):
+    import json
+    import random
+
+    rng = random.Random(5)
+    samples = {"int": 12, "float": 1.5, "str": "2025-01-02", "bool": True, "null": None, "list": [1], "obj": {"a": 1}}
+    wanted = {"id": "int", "account": "int", "time": "str", "purchase": ("str", "int"), "flg": "bool",
+              "score": ("int", "float"), "comment": "str"}
+    lines, expected = [], []
+    for _ in range(300):
+        obj, ok = {}, True
+        for key, kinds in wanted.items():
+            kind = rng.choice(list(samples) + ["missing"])
+            if kind == "missing":
+                continue
+            obj[key] = samples[kind]
+            allowed = kinds if isinstance(kinds, tuple) else (kinds,)
+            if kind not in allowed and kind != "null":
+                ok = False
+        if rng.random() < 0.2:
+            obj["extra"] = [1, {"x": None}]
+        lines.append(json.dumps(obj))
+        expected.append(ok)
+    parsed = inbound.parse_jsonl(_lines(spark, "inbound/random.jsonl", lines))
+    got = {r.line_no: r for r in parsed.collect()}
+    for k, (line, ok) in enumerate(zip(lines, expected)):
+        row = got[k + 1]
+        assert row.valid == ok, line
+        if ok:
+            obj = json.loads(line)
+            assert row.id == obj.get("id") and row.comment == obj.get("comment") and row.flg == obj.get("flg")
+            purchase = obj.get("purchase")
+            assert row.purchase == (None if purchase is None else str(purchase))
