@@ -74,3 +74,24 @@ def test_typed_rows_shape(spark, sf001):
     assert [f.name for f in out.schema.fields][:4] == ["index_name", "doc_id", "record_id", "account"]
     n_docs = spark.read.parquet(f"{sf001}/index_docs.parquet").dropDuplicates(["index_name", "doc_id"]).count()
     assert out.count() == n_docs
+
+
+def test_typed_reading_rules(spark):
+    from docloom.operators.readback import PURCHASE_FIELDS, typed_documents
+
+    docs = spark.createDataFrame(
+        [
+            ("1", '{"record_id":1,"account":"7","time":"2015-01-28T04:23:49.000+0900","flg":"true","score":"NaN","comment":5}'),
+            ("2", '{"record_id":2,"score":"Infinity","comment":"x","flg":false,"unknown":1}'),
+            ("3", '{"record_id":3.5,"score":"abc","time":"2015-01-27 19:23:49"}'),
+        ],
+        "doc_id string, source string",
+    )
+    rows = {r.doc_id: r for r in typed_documents(docs, "source", PURCHASE_FIELDS, keep=["doc_id"]).collect()}
+    one, two, three = rows["1"], rows["2"], rows["3"]
+    assert one.record_id == 1 and one.account is None and one.flg is None and one.comment is None
+    assert math.isnan(one.score)
+    seconds = spark.createDataFrame([(one.time,)], "t timestamp").selectExpr("unix_seconds(t)").first()[0]
+    assert seconds == 1422386629
+    assert two.score == float("inf") and two.flg is False and two.comment == "x" and two.time is None
+    assert three.record_id is None and three.score is None and three.time is None
