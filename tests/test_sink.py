@@ -272,3 +272,17 @@ def test_http_transport_builds_requests(monkeypatch):
         T.HttpTransport({"nodes": ""})
     with pytest.raises(ValueError):
         T.SpoolTransport({"spool_path": "hdfs://cluster/spool"})
+
+
+def test_name_rules_agree(spark):
+    from pyspark.sql import functions as F
+
+    from docloom.operators.catalog import name_is_valid
+
+    names = ["purchases", "a" * 255, "a" * 256, "a" * 239, "a" * 240, "é" * 127, "é" * 128, "", ".", "..", "...",
+             "_x", "-x", "+x", "x_y-z+1", "Abc", "a b", "a,b", "a|b", "a#b", 'a"b', "a*b", "a?b", "a<b", "a>b",
+             "a\\b", "a/b", "événements_20250301-101500", "tmp#load"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    for suffix in (0, 16):
+        got = {r.n: r.ok for r in df.select("n", name_is_valid(F.col("n"), suffix).alias("ok")).collect()}
+        assert got == {n: name_problem(n, suffix) is None for n in names}
