@@ -251,6 +251,7 @@ def bulk_bodies(
     max_docs: int = DEFAULT_MAX_DOCS,
     max_bytes: int | None = DEFAULT_MAX_BYTES,
     with_body: bool = False,
+    with_md5: bool = True,
 ) -> DataFrame:
     """One row per bulk request: counts, sizes and the MD5 of its NDJSON body.
 
@@ -259,7 +260,8 @@ def bulk_bodies(
     ``action \\n doc \\n`` per document in order. Entries are built in the JVM
     and arrive in one Arrow buffer, so a body is a zero-copy slice of it; one
     shuffle (on the shard) and one ordered pass produce every body.
-    ``with_body`` adds the body text (for file export).
+    ``with_body`` adds the body text (for file export); ``with_md5`` off
+    leaves ``body_md5`` null and skips hashing.
     """
     check_limits(max_docs, max_bytes)
     shard_col = F.col(shard) if isinstance(shard, str) else shard
@@ -282,7 +284,7 @@ def bulk_bodies(
             "doc_bytes": pa.array([r.doc_bytes for r in rows], pa.int64()),
             "max_doc_bytes": pa.array([r.max_doc_bytes for r in rows], pa.int64()),
             "body_bytes": pa.array([r.body_bytes for r in rows], pa.int64()),
-            "body_md5": pa.array([r.md5.hexdigest() for r in rows], pa.string()),
+            "body_md5": pa.array([r.md5.hexdigest() if with_md5 else None for r in rows], pa.string()),
         }
         if with_body:
             cols["body"] = pa.array([b"".join(r.pieces).decode("utf-8") for r in rows], pa.string())
@@ -306,7 +308,8 @@ def bulk_bodies(
                         closed.append(open_body)
                     open_body = _OpenBody(s, b)
                 piece = data[int(offsets[start]) : int(offsets[stop])]
-                open_body.md5.update(piece)
+                if with_md5:
+                    open_body.md5.update(piece)
                 if with_body:
                     open_body.pieces.append(bytes(piece))
                 run_sizes = sizes[start:stop]
