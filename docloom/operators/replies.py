@@ -27,12 +27,11 @@ def distinct_replies(replies: DataFrame) -> DataFrame:
 
 
 def request_summary(replies: DataFrame) -> DataFrame:
-    """Per request: distinct attempts, processed attempt, and status of the last attempt."""
+    """Per request: distinct attempts and the processed attempt (null when none was processed)."""
     attempts = replies.select(*REQUEST, "attempt", "http_status").dropDuplicates([*REQUEST, "attempt"])
     return attempts.groupBy(*REQUEST).agg(
         F.count(F.lit(1)).cast("int").alias("attempts"),
         F.max(F.when(F.col("http_status") == 200, F.col("attempt"))).alias("processed_attempt"),
-        F.max_by("http_status", "attempt").alias("last_status"),
     )
 
 
