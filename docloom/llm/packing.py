@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from docloom.llm.stages import written
 from docloom.llm.tokens import TextEncoder, read_vocabulary
+from docloom.llm.words import slices
 
 #: Tasks of one round whose open bins meet in one task of the next.
 FAN_IN = 8
@@ -136,7 +137,8 @@ def pack_documents(
         encoder = TextEncoder(shared.value)
         found = [
             encode_pieces(b.column("text").to_pylist(), b.column("doc_id").to_pylist(), encoder, capacity, end_id, keep_ids)
-            for b in batches
+            for whole in batches
+            for b in slices(whole, "text")
         ]
         if found:
             pieces = pa.concat_arrays(found)

@@ -21,8 +21,8 @@ import zlib
 _PRETOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Latin text without control separators, superscript digits and fractions.
 _PLAIN = re.compile("[\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]*")
-#: Pre-tokens kept per worker process; about 80 MB.
-_KNOWN_LIMIT = 300_000
+#: Pre-tokens kept per worker process; about 150 MB.
+_KNOWN_LIMIT = 700_000
 
 
 def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
