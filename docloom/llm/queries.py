@@ -3,11 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docloom.llm.near_dedup import near_duplicates
 from docloom.llm.packing import pack_documents
+from docloom.llm.token_files import read_documents, write_documents
 from docloom.sources.parquet import read_table
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document goes when all are packed into sequences of 1024 token ids."""
     return pack_documents(read_table(spark, root, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids, written to seekable files and read back from them."""
+    stored = read_documents(write_documents(read_table(spark, root, "documents")))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their distinct four-word runs."""
+    return near_duplicates(read_table(spark, root, "documents"), shingle_words=4, percent=80)
