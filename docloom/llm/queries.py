@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docloom.llm.near_dedup import near_duplicates
 from docloom.llm.packing import pack_documents
+from docloom.llm.quality_rules import judge_quality
 from docloom.llm.token_files import read_documents, write_documents
 from docloom.sources.parquet import read_table
 
@@ -25,3 +26,8 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their distinct four-word runs."""
     return near_duplicates(read_table(spark, root, "documents"), shingle_words=4, percent=80)
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The quality rules' counts and verdict for every document."""
+    return judge_quality(read_table(spark, root, "documents"))
