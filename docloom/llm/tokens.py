@@ -17,12 +17,16 @@ import sys
 import types
 import zlib
 
+import numpy as np
+
 #: How byte-level vocabularies cut a text; equal to their own rule on the characters that `_PLAIN` lets pass.
 _PRETOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Latin text without control separators, superscript digits and fractions.
 _PLAIN = re.compile("[\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]*")
-#: Pre-tokens kept per worker process; about 150 MB.
-_KNOWN_LIMIT = 700_000
+#: White space after a space, or a space at the end.
+_WIDE_SPACE = re.compile(r" (?:\s|$)")
+#: Pre-tokens kept per worker process; about 200 MB.
+_KNOWN_LIMIT = 1_000_000
 
 
 def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -51,44 +55,75 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._has_space = np.zeros(self._tokenizer.get_vocab_size() + 1, bool)
+        self._has_space[[i for token, i in self._tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
         self._known = _kept_by_process(vocabulary)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
+    def _after_space(self, words: list[str]) -> list[bytes]:
+        """Ids of words with a space before each, encoded together: a token with a space starts a word."""
+        out = []
+        for at in range(0, len(words), 1000):
+            own = words[at : at + 1000]
+            packed = self._whole([" " + " ".join(own)])[0]
+            starts = np.flatnonzero(self._has_space[np.frombuffer(packed, "<u4")])
+            if len(starts) != len(own):
+                out += self._whole([" " + w for w in own])
+                continue
+            bounds = [*(4 * starts).tolist(), len(packed)]
+            out += [packed[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return out
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        known, out, later, new = self._known, [], [], set()
-        if len(known) > _KNOWN_LIMIT:
-            known.clear()
+        spaced, bare = self._known
+        if len(spaced) + len(bare) > _KNOWN_LIMIT:
+            spaced.clear()
+            bare.clear()
+        out: list = [b""] * len(texts)
+        split = {}
         for k, text in enumerate(texts):
-            if not text:
-                out.append(b"")
-            elif not self._by_word or "<|" in text or not _PLAIN.fullmatch(text):
-                out += self._whole([text])
-            else:
-                words = _PRETOKEN.findall(text)
-                unknown = [w for w in words if w not in known]
-                if unknown:
-                    new.update(unknown)
-                    later.append((k, words))
-                    out.append(b"")
+            if text and (not self._by_word or "<|" in text or not _PLAIN.fullmatch(text)):
+                out[k] = self._whole([text])[0]
+            elif text:
+                # a space before anything but white space starts a pre-token, so most are found by splitting
+                split[k] = text.split(" ") if not _WIDE_SPACE.search(text) else [text]
+        starts = {parts[0]: _PRETOKEN.findall(parts[0]) for parts in split.values()}
+        unknown = {part: _PRETOKEN.findall(" " + part) for part in set().union(*(p[1:] for p in split.values())).difference(spaced)}
+
+        new_spaced, new_bare = set(), set()
+        for words in (*starts.values(), *unknown.values()):
+            for w in words:
+                if w[0] == " " and len(w) > 1:
+                    new_spaced.add(w[1:])
                 else:
-                    out.append(b"".join([known[w] for w in words]))
-        if new:
-            new = list(new)
-            known.update(zip(new, self._whole(new), strict=True))
-        for k, words in later:
-            out[k] = b"".join([known[w] for w in words])
+                    new_bare.add(w)
+        new_spaced, new_bare = list(new_spaced.difference(spaced)), list(new_bare.difference(bare))
+        spaced.update(zip(new_spaced, self._after_space(new_spaced), strict=True))
+        bare.update(zip(new_bare, self._whole(new_bare), strict=True))
+
+        ids_of = lambda words: b"".join([spaced[w[1:]] if w[0] == " " and len(w) > 1 else bare[w] for w in words])
+        passing = []  # words with signs or line ends, of which only short ones are likely to come again
+        for part, words in unknown.items():
+            if len(words) > 1:
+                spaced[part] = ids_of(words)
+                if len(part) > 8:
+                    passing.append(part)
+        for k, parts in split.items():
+            out[k] = b"".join([ids_of(starts[parts[0]]), *map(spaced.__getitem__, parts[1:])])
+        for part in passing:
+            del spaced[part]
         return out
 
 
-def _kept_by_process(vocabulary: str) -> dict[str, bytes]:
-    """Ids of known pre-tokens, shared by all tasks of a worker process.
+def _kept_by_process(vocabulary: str) -> tuple[dict[str, bytes], dict[str, bytes]]:
+    """Ids of known pre-tokens, those after a space (kept without it) and others, shared by all tasks of a worker process.
 
     Task code arrives pickled by value, with module globals of its own, so what
     outlives a task hangs on a module of the process.
     """
     kept = sys.modules.setdefault("_docloom_known_words", types.ModuleType("_docloom_known_words"))
-    return vars(kept).setdefault(f"ids_{zlib.crc32(vocabulary.encode())}_{len(vocabulary)}", {})
+    return vars(kept).setdefault(f"ids_{zlib.crc32(vocabulary.encode())}_{len(vocabulary)}", ({}, {}))
