@@ -2,10 +2,10 @@
 
 A document is its set of distinct word shingles. Under each permutation both the
 smallest and the largest value are kept, so half as many hash evaluations give a
-signature of the same length. Runs of values (bands) bucket the documents; in a
-bucket, documents are sorted by their next values, which brings the most similar
-together, and each is paired with its neighbours. Every pair is then confirmed
-on the full shingle sets, and confirmed links form the groups.
+signature of the same length. Runs of values (bands) bucket the documents. Within
+a bucket the signatures tell which documents are likely to be alike, and each is
+paired with its closest. Every pair is then confirmed on the full shingle sets,
+and confirmed links form the groups.
 
 Equal shingle sets are folded into one representative first, so thousands of
 exact copies cost as much as one document. Pairs are confirmed in two steps: the
@@ -24,18 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.components import connected_components
-from docloom.llm.stages import written
+from docloom.llm.stages import repeated_keys, written
 from docloom.llm.words import mix, slices, split_words
 
 #: Values in a band, and permutations; each gives two values. Two sets at 0.8 share no band with a chance of 6e-7.
 BAND = 5
 PERMUTATIONS = 90
-#: Neighbours in bucket order that a document is paired with. Buckets up to this size pair everyone.
-NEIGHBOURS = 12
+#: A document is compared by signature with so many others of each bucket, those with the most similar next values,
+#: and paired with so many of them. The buckets of two linked documents meet a dozen times, each time with other company.
+COMPARED = 4096
+PARTNERS = 8
 
 
-def _band_keys(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text and band a bucket key, and the next values packed for sorting within the bucket."""
+def _band_keys(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text and band a bucket key, and the next values packed for sorting within the bucket; a byte of every value."""
     factors = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
     lows, highs = [], []
     for factor in factors:
@@ -54,7 +56,7 @@ def _band_keys(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
         packed = following[:, 0] >> np.uint64(43) << np.uint64(42) | following[:, 1] >> np.uint64(43) << np.uint64(21) | following[:, 2] >> np.uint64(43)
         keys.append(key)
         order.append(packed)
-    return np.stack(keys, axis=1), np.stack(order, axis=1)
+    return np.stack(keys, axis=1), np.stack(order, axis=1), values.astype(np.uint8)
 
 
 def _lists(values: np.ndarray) -> pa.ListArray:
@@ -64,7 +66,7 @@ def _lists(values: np.ndarray) -> pa.ListArray:
 
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id, n_shingles, a digest of the whole shingle set, and the band keys with their sort values."""
+    """doc_id, n_shingles, a digest of the whole shingle set, the band keys with their sort values, and the signature."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -76,32 +78,43 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                 sizes[k] = len(own)
                 digests[k] = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
             keys = order = np.zeros((batch.num_rows, 2 * PERMUTATIONS // BAND), np.uint64)
+            signatures = np.zeros((batch.num_rows, 2 * PERMUTATIONS), np.uint8)
             if len(with_words):
                 keys, order = keys.copy(), order.copy()
-                keys[with_words], order[with_words] = _band_keys(found.hashes, found.first[with_words])
+                keys[with_words], order[with_words], signatures[with_words] = _band_keys(found.hashes, found.first[with_words])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(keys), _lists(order)],
-                ["doc_id", "n_shingles", "digest", "keys", "following"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(keys), _lists(order), pa.array([x.tobytes() for x in signatures], pa.binary())],
+                ["doc_id", "n_shingles", "digest", "keys", "following", "signature"],
             )
 
-    return docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, following array<bigint>")
+    return docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, following array<bigint>, signature binary")
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows at most NEIGHBOURS apart with one key; rows arrive sorted by key."""
-    kept_keys, kept_docs = np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _closest_in_bucket(batches: Iterator[pa.RecordBatch], least_equal: int) -> Iterator[pa.RecordBatch]:
+    """Pairs each document with the closest before it in its bucket, by signature; rows arrive sorted by key."""
+    keys, docs = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    signatures = np.zeros((0, 2 * PERMUTATIONS), np.uint8)
     for batch in batches:
-        keys = np.concatenate([kept_keys, batch.column("key").to_numpy()])
-        docs = np.concatenate([kept_docs, batch.column("doc_id").to_numpy()])
-        new = len(kept_keys)
+        held = len(keys)
+        keys = np.concatenate([keys, batch.column("key").to_numpy()])
+        docs = np.concatenate([docs, batch.column("doc_id").to_numpy()])
+        new = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, 2 * PERMUTATIONS)
+        signatures = np.concatenate([signatures, new])
+        begins = np.maximum.accumulate(np.where(np.diff(keys, prepend=~keys[:1]) != 0, np.arange(len(keys)), 0)).tolist()
         lows, highs = [], []
-        for apart in range(1, NEIGHBOURS + 1):
-            later = np.arange(max(new, apart), len(keys))
-            later = later[keys[later] == keys[later - apart]]
-            lows.append(np.minimum(docs[later], docs[later - apart]))
-            highs.append(np.maximum(docs[later], docs[later - apart]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lows)), pa.array(np.concatenate(highs))], ["a", "b"])
-        kept_keys, kept_docs = keys[-NEIGHBOURS:], docs[-NEIGHBOURS:]
+        for row in range(held, len(keys)):
+            begin = max(begins[row], row - COMPARED)
+            if begin == row:
+                continue
+            equal = np.count_nonzero(signatures[begin:row] == signatures[row], axis=1)
+            best = np.argpartition(-equal, PARTNERS - 1)[:PARTNERS] if len(equal) > PARTNERS else np.arange(len(equal))
+            for other in docs[begin + best[equal[best] >= least_equal]].tolist():
+                lows.append(min(other, int(docs[row])))
+                highs.append(max(other, int(docs[row])))
+        yield pa.RecordBatch.from_arrays([pa.array(lows, pa.int64()), pa.array(highs, pa.int64())], ["a", "b"])
+        if len(keys):
+            rest = max(begins[-1], len(keys) - COMPARED)
+            keys, docs, signatures = keys[rest:], docs[rest:], signatures[rest:]
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -145,11 +158,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     distinct = usable.join(same.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     buckets = distinct.select("doc_id", F.explode(F.arrays_zip("keys", "following")).alias("band")).select("doc_id", F.col("band.keys").alias("key"), "band.following")
     sorted_buckets = buckets.repartition("key").sortWithinPartitions("key", "following", "doc_id")
-    near = sorted_buckets.mapInArrow(_neighbours, "a bigint, b bigint").where("a <> b")
+    shared = sorted_buckets.mapInArrow(lambda rows: repeated_keys(rows, "key"), "doc_id bigint, key bigint, following bigint")
+    with_signature = written(shared, "buckets").hint("merge").join(sketched.select("doc_id", "signature"), "doc_id")
+    together = with_signature.repartition("key").sortWithinPartitions("key", "following", "doc_id").select("key", "doc_id", "signature")
+    # a pair that is alike enough has fewer equal values than this once in 100,000 times
+    share = percent / 100
+    least_equal = int(2 * PERMUTATIONS * (share - 4.3 * (share * (1 - share) / (2 * PERMUTATIONS)) ** 0.5))
+    near = together.mapInArrow(lambda rows: _closest_in_bucket(rows, least_equal), "a bigint, b bigint").where("a <> b")
     pairs = written(near.groupBy("a", "b").agg(F.count("*").alias("bands")), "pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = written(shingle_sets(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), shingle_words), "sets")
+    sets = written(shingle_sets(texts.hint("merge").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), shingle_words), "sets")
     closest = pairs.groupBy("b").agg(F.max_by("a", F.struct("bands", -F.col("a"))).alias("a"))
     links = written(_confirmed(closest, sets, percent), "links")
     grouped = connected_components(links)

@@ -21,7 +21,6 @@ Equal suffixes of one task travel once, so thousands of copies stay cheap.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.stages import written
+from docloom.llm.stages import repeated_keys, written
 from docloom.llm.words import mix, slices, text_bytes
 
 #: Bytes of an anchor; a power of two.
@@ -70,22 +69,6 @@ def anchored_windows(data: np.ndarray, first: np.ndarray, length: int) -> dict[s
     return {"text": text[starts[new]], "low": starts[new], "high": starts[ends], "anchor": anchor, "hash": hashes[anchor]}
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose anchor is also that of a neighbour, or stands twice in its document; rows arrive sorted by anchor."""
-    names = ("anchor", "doc_id", "times")
-    held = [np.zeros(0, np.int64) for _ in names]  # the last row so far, whose next neighbour is not known yet
-    matched = False
-    for batch in chain(batches, [None]):
-        new = [np.concatenate([h, batch.column(n).to_numpy()]) for h, n in zip(held, names, strict=True)] if batch else held
-        anchors, docs, times = new
-        same = anchors[1:] == anchors[:-1]
-        keep = (times > 1) | np.append(same, False) | np.insert(same, 0, matched)[: len(anchors)]
-        ready = len(anchors) - 1 if batch and len(anchors) else len(anchors)
-        yield pa.RecordBatch.from_arrays([pa.array(anchors[:ready][keep[:ready]]), pa.array(docs[:ready][keep[:ready]])], ["anchor", "doc_id"])
-        matched = bool(same[-1]) if len(same) else matched
-        held = [column[ready:] for column in new]
-
-
 def shared_prefix(a: bytes, b: bytes, known: int) -> int:
     """Length of the common prefix, of which ``known`` bytes need no comparison."""
     n = min(len(a), len(b)) - known
@@ -178,9 +161,10 @@ def repeated_spans(texts: DataFrame, length: int, parts: int) -> DataFrame:
             docs = batch.column("doc_id").to_numpy()[found["text"]]
             order = np.lexsort((found["hash"], docs))
             keys, docs = found["hash"][order], docs[order]
-            new = np.flatnonzero((np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(docs, prepend=docs[:1] - 1) != 0))
-            times = np.diff(np.append(new, len(keys)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), pa.array(docs[new]), pa.array(times)], ["anchor", "doc_id", "times"])
+            # two rows at most for an anchor that comes again within its document
+            keep = np.ones(len(keys), bool)
+            keep[2:] = (keys[2:] != keys[:-2]) | (docs[2:] != docs[:-2])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(docs[keep])], ["anchor", "doc_id"])
 
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, run = [], TaskContext.get().partitionId()
@@ -229,8 +213,8 @@ def repeated_spans(texts: DataFrame, length: int, parts: int) -> DataFrame:
     span = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
     run_types = [pa.list_(t) for t in (pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), span)]
 
-    found = texts.mapInArrow(anchors, "anchor bigint, doc_id bigint, times bigint").repartition("anchor").sortWithinPartitions("anchor")
-    wanted = found.mapInArrow(_repeated, "anchor bigint, doc_id bigint").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    found = texts.mapInArrow(anchors, "anchor bigint, doc_id bigint").repartition("anchor").sortWithinPartitions("anchor")
+    wanted = found.mapInArrow(lambda rows: repeated_keys(rows, "anchor"), "anchor bigint, doc_id bigint").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     runs = written(
         texts.hint("merge").join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
             sorted_runs,
