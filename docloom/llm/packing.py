@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.stages import written
-from docloom.llm.tokens import TextEncoder, read_vocabulary
+from docloom.llm.tokens import TextEncoder, read_vocabulary, text_encoder
 from docloom.llm.words import slices
 
 #: Tasks of one round whose open bins meet in one task of the next.
@@ -134,7 +134,7 @@ def pack_documents(
     schema = f"part bigint, bin bigint, open boolean, members array<struct<{member}>>, places array<bigint>"
 
     def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = text_encoder(shared.value)
         found = [
             encode_pieces(b.column("text").to_pylist(), b.column("doc_id").to_pylist(), encoder, capacity, end_id, keep_ids)
             for whole in batches

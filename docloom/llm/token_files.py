@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.llm.stages import written
-from docloom.llm.tokens import TextEncoder, read_vocabulary
+from docloom.llm.tokens import read_vocabulary, text_encoder
 from docloom.llm.words import slices
 from docloom.workdir import run_folder
 
@@ -116,7 +116,7 @@ def write_documents(docs: DataFrame, vocabulary: str | None = None, end_id: int
     folder = (folder or run_folder(spark, "token-files")).rstrip("/")
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(shared.value), end_id.to_bytes(4, "little")
+        encoder, end = text_encoder(shared.value), end_id.to_bytes(4, "little")
         part, stream, start = TaskContext.get().partitionId(), None, 0
         pending, size = [], 0
         for batch in (b for whole in batches for b in slices(whole, "text")):

@@ -25,8 +25,8 @@ _PRETOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|
 _PLAIN = re.compile("[\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]*")
 #: White space after a space, or a space at the end.
 _WIDE_SPACE = re.compile(r" (?:\s|$)")
-#: Pre-tokens kept per worker process; about 200 MB.
-_KNOWN_LIMIT = 1_000_000
+#: Pre-tokens kept per worker process; about 250 MB.
+_KNOWN_LIMIT = 1_300_000
 
 
 def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -36,6 +36,19 @@ def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") ->
         return f.read()
 
 
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of a vocabulary, shared by all tasks of a worker process.
+
+    Task code arrives pickled by value, with module globals of its own, so what
+    outlives a task hangs on a module of the process.
+    """
+    kept = vars(sys.modules.setdefault("_docloom_encoders", types.ModuleType("_docloom_encoders")))
+    name = f"of_{zlib.crc32(vocabulary.encode())}_{len(vocabulary)}"
+    if name not in kept:
+        kept[name] = TextEncoder(vocabulary)
+    return kept[name]
+
+
 class TextEncoder:
     """Texts to ids, as little-endian unsigned 32-bit integers."""
 
@@ -57,7 +70,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._has_space = np.zeros(self._tokenizer.get_vocab_size() + 1, bool)
         self._has_space[[i for token, i in self._tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
-        self._known = _kept_by_process(vocabulary)
+        # ids of known pre-tokens: those after a space, kept without it, and others
+        self._known: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -84,18 +98,26 @@ class TextEncoder:
             spaced.clear()
             bare.clear()
         out: list = [b""] * len(texts)
-        split = {}
+        open_texts, starts, unknown = [], {}, {}
         for k, text in enumerate(texts):
-            if text and (not self._by_word or "<|" in text or not _PLAIN.fullmatch(text)):
+            if not text:
+                continue
+            if not self._by_word or "<|" in text or not _PLAIN.fullmatch(text):
                 out[k] = self._whole([text])[0]
-            elif text:
-                # a space before anything but white space starts a pre-token, so most are found by splitting
-                split[k] = text.split(" ") if not _WIDE_SPACE.search(text) else [text]
-        starts = {parts[0]: _PRETOKEN.findall(parts[0]) for parts in split.values()}
-        unknown = {part: _PRETOKEN.findall(" " + part) for part in set().union(*(p[1:] for p in split.values())).difference(spaced)}
-
+                continue
+            # a space before anything but white space starts a pre-token, so most are found by splitting
+            parts = text.split(" ") if not _WIDE_SPACE.search(text) else [text]
+            ids = list(map(spaced.get, parts))
+            starts[parts[0]] = ids[0] = b""
+            missing = [at for at, own in enumerate(ids) if own is None]
+            for at in missing:
+                unknown[parts[at]] = b""
+            open_texts.append((k, parts, ids, missing))
+
+        cut = {part: _PRETOKEN.findall(" " + part) for part in unknown}
+        first = {part: _PRETOKEN.findall(part) for part in starts}
         new_spaced, new_bare = set(), set()
-        for words in (*starts.values(), *unknown.values()):
+        for words in (*cut.values(), *first.values()):
             for w in words:
                 if w[0] == " " and len(w) > 1:
                     new_spaced.add(w[1:])
@@ -106,24 +128,13 @@ class TextEncoder:
         bare.update(zip(new_bare, self._whole(new_bare), strict=True))
 
         ids_of = lambda words: b"".join([spaced[w[1:]] if w[0] == " " and len(w) > 1 else bare[w] for w in words])
-        passing = []  # words with signs or line ends, of which only short ones are likely to come again
-        for part, words in unknown.items():
-            if len(words) > 1:
-                spaced[part] = ids_of(words)
-                if len(part) > 8:
-                    passing.append(part)
-        for k, parts in split.items():
-            out[k] = b"".join([ids_of(starts[parts[0]]), *map(spaced.__getitem__, parts[1:])])
-        for part in passing:
-            del spaced[part]
+        for part, words in cut.items():
+            unknown[part] = ids_of(words)
+            if len(words) > 1 and len(part) <= 8:  # short words with a sign are likely to come again
+                spaced[part] = unknown[part]
+        for k, parts, ids, missing in open_texts:
+            ids[0] = ids_of(first[parts[0]])
+            for at in missing:
+                ids[at] = unknown[parts[at]]
+            out[k] = b"".join(ids)
         return out
-
-
-def _kept_by_process(vocabulary: str) -> tuple[dict[str, bytes], dict[str, bytes]]:
-    """Ids of known pre-tokens, those after a space (kept without it) and others, shared by all tasks of a worker process.
-
-    Task code arrives pickled by value, with module globals of its own, so what
-    outlives a task hangs on a module of the process.
-    """
-    kept = sys.modules.setdefault("_docloom_known_words", types.ModuleType("_docloom_known_words"))
-    return vars(kept).setdefault(f"ids_{zlib.crc32(vocabulary.encode())}_{len(vocabulary)}", ({}, {}))
