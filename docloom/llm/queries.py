@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docloom.llm.decontamination import leaked_items
 from docloom.llm.near_dedup import near_duplicates
 from docloom.llm.packing import pack_documents
 from docloom.llm.quality_rules import judge_quality
+from docloom.llm.suffix_dedup import remove_repeats
 from docloom.llm.token_files import read_documents, write_documents
 from docloom.sources.parquet import read_table
 
@@ -31,3 +33,16 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """The quality rules' counts and verdict for every document."""
     return judge_quality(read_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document when repeated strings of 100 bytes are cut out, as counts and a checksum."""
+    found = remove_repeats(read_table(spark, root, "documents"), length=100)
+    return found.select(
+        "doc_id", (F.octet_length("cut.kept") + F.col("cut.n_removed")).alias("n_bytes"), "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256")
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents contain which benchmark items."""
+    return leaked_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
