@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.llm.decontamination import leaked_items
+from docloom.llm.lm_scoring import score_documents
 from docloom.llm.near_dedup import near_duplicates
 from docloom.llm.packing import pack_documents
 from docloom.llm.quality_rules import judge_quality
@@ -46,3 +47,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """Which documents contain which benchmark items."""
     return leaked_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a language model of the others; every fifth is held out."""
+    return score_documents(read_table(spark, root, "documents"))
