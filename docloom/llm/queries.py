@@ -10,6 +10,7 @@ from docloom.llm.lm_scoring import score_documents
 from docloom.llm.near_dedup import near_duplicates
 from docloom.llm.packing import pack_documents
 from docloom.llm.quality_rules import judge_quality
+from docloom.llm.quality_sampling import sample_by_importance
 from docloom.llm.suffix_dedup import remove_repeats
 from docloom.llm.token_files import read_documents, write_documents
 from docloom.sources.parquet import read_table
@@ -52,3 +53,8 @@ def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under a language model of the others; every fifth is held out."""
     return score_documents(read_table(spark, root, "documents"))
+
+
+def sampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents drawn by their likeness to those labelled good."""
+    return sample_by_importance(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
