@@ -24,17 +24,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.stages import repeated_keys, written
+from docloom.llm.stages import repeated_keys
 from docloom.llm.words import mix, slices, text_bytes
 
 #: Bytes of an anchor; a power of two.
 ANCHOR = 32
+#: Bytes of text hashed at a time, so that the arrays stay in a core's cache.
+SLICE = 1 << 17
+#: Stands for a missing doc_id; the smallest, so such rows count as earlier.
+NO_ID = -(1 << 63)
 _PLACE_BITS = np.uint64(30)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_JOIN = mix(np.arange(300, 300 + ANCHOR, dtype=np.uint64)) | np.uint64(1)
 
 
 def anchored_windows(data: np.ndarray, first: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -48,8 +52,9 @@ def anchored_windows(data: np.ndarray, first: np.ndarray, length: int) -> dict[s
         return none
     hashes, width = _BYTES[data], 1
     while width < ANCHOR:
-        hashes = mix(hashes[:-width] * np.uint64(2 * width + 1) + (hashes[width:] ^ np.uint64(width)))
+        hashes = hashes[:-width] * _JOIN[width] + hashes[width:]
         width *= 2
+    hashes = mix(hashes)
     lowest = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
     span, width = length - ANCHOR + 1, 1
     while 2 * width <= span:
@@ -123,108 +128,116 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, int]]]) -> Iterator[tuple[i
             node //= 2
 
 
-def equal_windows(shared: np.ndarray, lefts: list[bytes], docs: np.ndarray, anchors: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> np.ndarray:
+def equal_windows(shared: np.ndarray, suffixes: pa.Table, length: int) -> np.ndarray:
     """Spans (doc, start, end) covered by windows that are equal to an earlier one.
 
-    Rows are suffixes in merged order with the prefix shared with the row before;
-    ``lefts`` are the bytes from the first window's start to the anchor.
+    ``suffixes`` are in merged order; ``shared`` is the prefix that each shares with the
+    one before. Their column left has the bytes from the first window's start to the anchor.
     """
-    order = np.lexsort((anchors, docs))
+    column = lambda name: suffixes.column(name).to_numpy()
+    order = np.lexsort((column("anchor"), column("doc")))  # earliest first
+    docs, anchors, low, high = (column(c)[order] for c in ("doc", "anchor", "low", "high"))
     fresh = np.ones(len(order), bool)  # a repeated input row brings the same place twice
-    fresh[1:] = (np.diff(docs[order]) != 0) | (np.diff(anchors[order]) != 0)
-    order = order[fresh]
+    fresh[1:] = (np.diff(docs) != 0) | (np.diff(anchors) != 0)
+    nearest, furthest = anchors - high, np.where(fresh, anchors - low, -1)
     reach = length - ANCHOR + 1
-    padded = np.frombuffer(b"".join(x[::-1].ljust(reach, b"\0") for x in lefts), np.uint8).reshape(-1, reach)
+    lefts = suffixes.column("left").to_pylist()
+    padded = np.frombuffer(b"".join(x[::-1].ljust(reach, b"\0") for x in lefts), np.uint8).reshape(-1, reach)[order]
     before = np.zeros(len(docs), np.uint64)
     repeated = np.zeros((len(docs), reach + 1), bool)
     for left in range(reach):
         # equal windows: `left` equal bytes before the anchor, the others after it
-        alike = np.cumsum(shared < length - left).astype(np.uint64)
-        active = order[(anchors[order] - left >= low[order]) & (anchors[order] - left <= high[order])]
-        key = mix(mix(alike[active]) + before[active])
+        alike = np.cumsum(shared < length - left).astype(np.uint64)[order]
+        active = np.flatnonzero((nearest <= left) & (left <= furthest))
+        key = mix(alike[active] * _JOIN[0] + before[active])
         by_key = np.argsort(key, kind="stable")
         again = np.flatnonzero(key[by_key[1:]] == key[by_key[:-1]]) + 1
         repeated[active[by_key[again]], left] = True
-        before = mix(before + _BYTES[padded[:, left]])
+        before = before * _JOIN[1] + _BYTES[padded[:, left]]
     edges = np.diff(repeated.view(np.int8), axis=1, prepend=np.int8(0))
-    row, nearest = np.nonzero(edges == 1)
+    row, start = np.nonzero(edges == 1)
     _, past = np.nonzero(edges == -1)
-    return np.stack([docs[row], anchors[row] - past + 1, anchors[row] - nearest + length], axis=1)
+    return np.stack([docs[row], anchors[row] - past + 1, anchors[row] - start + length], axis=1)
 
 
-def repeated_spans(texts: DataFrame, length: int, parts: int) -> DataFrame:
-    """Spans (doc_id, start, end) of bytes covered by a string of ``length`` bytes that starts earlier elsewhere."""
+_SUFFIXES = pa.schema([("known", pa.int32()), ("rest", pa.binary()), ("left", pa.binary()), *((c, pa.int64()) for c in ("doc", "anchor", "low", "high"))])
+_SPANS = ["doc_id", "start", "end"]
+
+
+def _packed(table: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def repeated_spans(dealt: DataFrame, length: int, parts: int) -> DataFrame:
+    """Spans (doc_id, start, end) of bytes covered by a string of ``length`` bytes that starts earlier elsewhere.
+
+    ``dealt`` has doc_id, text (bytes) and the block that each document is dealt to.
+    """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for whole in batches for b in slices(whole, "text")):
+        for batch in (b for whole in batches for b in slices(whole, "text", SLICE)):
             found = anchored_windows(*text_bytes(batch.column("text")), length)
-            docs = batch.column("doc_id").to_numpy()[found["text"]]
-            order = np.lexsort((found["hash"], docs))
-            keys, docs = found["hash"][order], docs[order]
+            blocks = batch.column("block").to_numpy()[found["text"]]
+            order = np.argsort(found["hash"])
+            keys, blocks, text = found["hash"][order], blocks[order], found["text"][order]
             # two rows at most for an anchor that comes again within its document
             keep = np.ones(len(keys), bool)
-            keep[2:] = (keys[2:] != keys[:-2]) | (docs[2:] != docs[:-2])
-            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(docs[keep])], ["anchor", "doc_id"])
+            keep[2:] = (keys[2:] != keys[:-2]) | (text[2:] != text[:-2])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(blocks[keep])], ["anchor", "block"])
 
-    def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, run = [], TaskContext.get().partitionId()
-        for batch in (b for whole in batches for b in slices(whole, "text")):
+    def sorted_run(key: tuple, docs: pa.Table, wanted: pa.Table) -> pa.Table:
+        """One block's suffixes at wanted anchors, sorted and front coded for each part."""
+        sought, rows = np.unique(wanted.column("anchor").to_numpy()), []
+        for batch in (b for whole in docs.select(["doc_id", "text"]).to_batches() for b in slices(whole, "text", SLICE) if len(sought)):
             data, first = text_bytes(batch.column("text"))
             found = anchored_windows(data, first, length)
-            wanted = np.isin(found["hash"].view(np.int64), batch.column("anchors").flatten().to_numpy())
-            docs, plain = batch.column("doc_id").to_numpy(), data.tobytes()
-            text = found["text"][wanted]
-            start = first[text]
-            part = found["hash"][wanted] % np.uint64(parts)
-            ends = zip(*(found[k][wanted].tolist() for k in ("low", "anchor", "high")), strict=True)
-            for p, d, s, (low, anchor, high) in zip(part.tolist(), docs[text].tolist(), start.tolist(), ends, strict=True):
-                rows.append((p, plain[anchor : high + length], plain[low:anchor], d, anchor - s, low - s, high - s))
+            hashes = found["hash"].view(np.int64)
+            chosen = np.flatnonzero(sought[np.minimum(np.searchsorted(sought, hashes), len(sought) - 1)] == hashes)
+            ids, plain = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False), data.tobytes()
+            text = found["text"][chosen]
+            places = (found[k][chosen].tolist() for k in ("low", "anchor", "high"))
+            part = found["hash"][chosen] % np.uint64(parts)
+            for p, doc, start, low, anchor, high in zip(part.tolist(), ids[text].tolist(), first[text].tolist(), *places, strict=True):
+                rows.append((p, plain[anchor : high + length], plain[low:anchor], doc, anchor - start, low - start, high - start))
         rows.sort()
-        made: dict[int, list] = {}
-        last = None
+        made: dict[int, tuple[list, list]] = {}
+        last = (None, b"", b"", 0, 0)
         for p, suffix, left, doc, anchor, low, high in rows:
-            own = made.setdefault(p, [[] for _ in range(8)])
-            if last and last[:3] == (p, suffix, left):
-                if last[3:5] != (doc, anchor):  # every window of it starts earlier in this very run
-                    own[7].append({"doc_id": doc, "start": low, "end": high + length})
+            sent, done = made.setdefault(p, ([], []))
+            if last[:3] == (p, suffix, left):
+                if last[3:] != (doc, anchor):  # every window of it starts earlier in this very run
+                    done.append((doc, low, high + length))
                 continue
-            known = shared_prefix(last[1], suffix, 0) if last and last[0] == p else 0
-            for column, value in zip(own, (known, suffix[known:], left, doc, anchor, low, high), strict=False):
-                column.append(value)
+            known = shared_prefix(last[1], suffix, 0) if last[0] == p else 0
+            sent.append((known, suffix[known:], left, doc, anchor, low, high))
             last = (p, suffix, left, doc, anchor)
-        for p, own in made.items():
-            yield pa.RecordBatch.from_arrays([pa.array([p]), pa.array([run]), *(pa.array([c], t) for c, t in zip(own, run_types, strict=True))], run_names)
-
-    def merged(key: tuple, table: pa.Table) -> pa.Table:
+        columns = lambda found, schema: pa.table([pa.array(c, f.type) for c, f in zip(zip(*found, strict=True), schema, strict=True)] if found else schema.empty_table().columns, schema=schema)
+        spans = pa.schema([(c, pa.int64()) for c in _SPANS])
+        return pa.table({
+            "part": pa.array(list(made), pa.int64()), "run": pa.array([key[0].as_py()] * len(made), pa.int64()),
+            "suffixes": pa.array([_packed(columns(sent, _SUFFIXES)) for sent, _ in made.values()], pa.binary()),
+            "done": pa.array([_packed(columns(done, spans)) for _, done in made.values()], pa.binary()),
+        })
+
+    def merged(table: pa.Table) -> pa.Table:
         table = table.sort_by("run")
-        column = lambda name: table.column(name).combine_chunks().flatten()
-        starts = np.concatenate([[0], np.cumsum([len(x) for x in table.column("known")])]).tolist()
-        known, rest = column("known").to_pylist(), column("rest").to_pylist()
+        received = [pa.ipc.open_stream(x).read_all() for x in table.column("suffixes").to_pylist()]
+        suffixes = pa.concat_tables(received).combine_chunks()
+        starts = np.cumsum([0, *(len(x) for x in received)]).tolist()
+        known, rest = suffixes.column("known").to_pylist(), suffixes.column("rest").to_pylist()
         runs = [zip(known[a:b], rest[a:b], range(a, b), strict=True) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-        merged_order = np.array(list(merge_runs(runs)), np.int64).reshape(-1, 2)
-        order = merged_order[:, 1]
-        lefts = column("left").to_pylist()
-        spans = equal_windows(
-            merged_order[:, 0], [lefts[i] for i in order.tolist()], *(column(c).to_numpy()[order] for c in ("doc", "anchor", "low", "high")), length
-        )
-        return pa.table({n: pa.array(spans[:, k]) for k, n in enumerate(("doc_id", "start", "end"))})
-
-    run_names = ["part", "run", "known", "rest", "left", "doc", "anchor", "low", "high", "done"]
-    span = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-    run_types = [pa.list_(t) for t in (pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), span)]
-
-    found = texts.mapInArrow(anchors, "anchor bigint, doc_id bigint").repartition("anchor").sortWithinPartitions("anchor")
-    wanted = found.mapInArrow(lambda rows: repeated_keys(rows, "anchor"), "anchor bigint, doc_id bigint").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    runs = written(
-        texts.hint("merge").join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
-            sorted_runs,
-            "part bigint, run bigint, known array<int>, rest array<binary>, left array<binary>, doc array<bigint>,"
-            " anchor array<bigint>, low array<bigint>, high array<bigint>, done array<struct<doc_id: bigint, start: bigint, end: bigint>>",
-        ),
-        "suffix-runs",
-    )
-    across = runs.drop("done").groupBy("part").applyInArrow(merged, "doc_id bigint, start bigint, end bigint")
-    return across.unionByName(runs.select(F.explode("done").alias("d")).select("d.*"))
+        order = np.array(list(merge_runs(runs)), np.int64).reshape(-1, 2)
+        found = equal_windows(order[:, 0], suffixes.drop_columns(["known", "rest"]).take(pa.array(order[:, 1])), length)
+        done = [pa.ipc.open_stream(x).read_all() for x in table.column("done").to_pylist()]
+        return pa.concat_tables([pa.table([pa.array(c) for c in found.T], names=_SPANS), *done])
+
+    found = dealt.select("text", "block").mapInArrow(anchors, "anchor bigint, block bigint").repartition("anchor").sortWithinPartitions("anchor")
+    wanted = found.mapInArrow(lambda rows: repeated_keys(rows, "anchor"), "anchor bigint, block bigint")
+    runs = dealt.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(sorted_run, "part bigint, run bigint, suffixes binary, done binary")
+    return runs.groupBy("part").applyInArrow(merged, "doc_id bigint, start bigint, end bigint")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, parts: int | None = None) -> DataFrame:
@@ -237,34 +250,36 @@ def remove_repeats(docs: DataFrame, length: int = 100, parts: int | None = None)
     and n_spans (separate removed passages). ``parts`` is the number of groups that
     merge suffixes, by default the session's shuffle partitions.
 
-    Null texts count as empty. Texts shorter than ``length`` and rows without doc_id stay
-    whole; repeated rows count as one document. No rows give no rows.
+    Null texts count as empty. Rows without doc_id stay whole, but others lose what they
+    repeat; repeated rows count as one document. No rows give no rows.
     """
-    spark = docs.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    spans = repeated_spans(texts.where(f"doc_id is not null and octet_length(text) >= {length}"), length, parts)
-    by_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    by_doc = written(by_doc, "repeated-spans").withColumnRenamed("doc_id", "_cut_doc")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for whole in batches for b in slices(whole, "_text", 4 << 20)):
-            rows = []
-            for text, own in zip(batch.column("_text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
-                kept, at, n, last = [], 0, 0, -1
-                text = text or b""
-                for span in own or []:
-                    if span["start"] > last:
-                        kept.append(text[at : span["start"]])
-                        n += 1
-                    at = last = max(last, span["end"])
-                kept = b"".join([*kept, text[at:]])
-                rows.append({"kept": kept, "n_removed": len(text) - len(kept), "n_spans": n})
-            yield pa.RecordBatch.from_arrays([batch.column("_row"), pa.array(rows, cut_type)], ["_row", "cut"])
+    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    # every step reads the documents dealt out in this one way, so their texts are shuffled once
+    dealt = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"), row.alias("row"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("block"),
+    )
+    spans = repeated_spans(dealt, length, parts).where(F.col("doc_id") > NO_ID).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+
+    def cut(whole: pa.Table, spans: pa.Table) -> pa.Table:
+        spans = spans.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        ids, starts, ends = (spans.column(c).to_numpy() for c in _SPANS)
+        starts, ends = starts.tolist(), ends.tolist()
+        docs = whole.column("doc_id").to_pylist()
+        firsts, pasts = (np.searchsorted(ids, [NO_ID if d is None else d for d in docs], side=side).tolist() for side in ("left", "right"))
+        rows = []
+        for text, first, past in zip(whole.column("text").to_pylist(), firsts, pasts, strict=True):
+            text, kept, at, n = text or b"", [], 0, 0
+            for k in range(first, past):
+                if starts[k] > at or not n:
+                    kept.append(text[at : starts[k]])
+                    n += 1
+                at = max(at, ends[k])
+            kept = b"".join([*kept, text[at:]])
+            rows.append({"kept": kept, "n_removed": len(text) - len(kept), "n_spans": n})
+        return pa.table({"row": whole.column("row"), "cut": pa.array(rows, cut_type)})
 
     cut_type = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
-    whole = docs.select(row.alias("_row"), F.col("text").cast("string").cast("binary").alias("_text"), F.col("doc_id").cast("bigint").alias("_id"))
-    joined = whole.join(by_doc, F.col("_id") == F.col("_cut_doc"), "left").select("_row", "_text", F.col("spans").alias("_spans"))
-    schema = f"_row {joined.schema['_row'].dataType.simpleString()}, cut struct<kept: binary, n_removed: bigint, n_spans: bigint>"
-    return joined.mapInArrow(cut, schema).select("_row.*", "cut")
+    schema = f"row {dealt.schema['row'].dataType.simpleString()}, cut struct<kept: binary, n_removed: bigint, n_spans: bigint>"
+    return dealt.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(cut, schema).select("row.*", "cut")
