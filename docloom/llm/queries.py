@@ -13,8 +13,18 @@ from docloom.llm.quality_rules import judge_quality
 from docloom.llm.quality_sampling import sample_by_importance
 from docloom.llm.suffix_dedup import remove_repeats
 from docloom.llm.token_files import read_documents, write_documents
+from docloom.llm.url_filter import judge_urls
 from docloom.sources.parquet import read_table
 
+#: (host, path, verdict): which parts of the web are taken or left.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document goes when all are packed into sequences of 1024 token ids."""
@@ -58,3 +68,8 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
 def sampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents drawn by their likeness to those labelled good."""
     return sample_by_importance(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Which web pages to take, by URL_RULES and by the templates of the addresses they decide."""
+    return judge_urls(read_table(spark, root, "pages"), URL_RULES)
