@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.llm.decontamination import leaked_items
+from docloom.llm.license_scan import find_licenses
 from docloom.llm.lm_scoring import score_documents
 from docloom.llm.near_dedup import near_duplicates
 from docloom.llm.packing import pack_documents
@@ -73,3 +74,8 @@ def sampled_documents(spark: SparkSession, root: str) -> DataFrame:
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Which web pages to take, by URL_RULES and by the templates of the addresses they decide."""
     return judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in the documents, with their family."""
+    return find_licenses(read_table(spark, root, "documents"))

@@ -9,6 +9,7 @@ tokenizer does, or with a possible special token, are encoded whole.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -93,6 +94,15 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
+        collecting = gc.isenabled()
+        gc.disable()  # no cycles arise here, and the collector would walk the long lists of words again and again
+        try:
+            return self._encode(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         spaced, bare = self._known
         if len(spaced) + len(bare) > _KNOWN_LIMIT:
             spaced.clear()
