@@ -26,6 +26,8 @@ from docloom.llm.words import slices
 FAN_IN = 8
 #: Open bins that a task hands on at most: the emptiest. The others are closed as they are.
 HANDED_ON = 2048
+#: Bins that are put together and handed to Spark at a time.
+EMITTED = 1000
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -53,8 +55,8 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _pack_round(members: pa.ListArray, capacity: int, nearly_full: int, last: bool, part: int) -> pa.Table:
-    """Packs bins (each a list of pieces) into fuller bins."""
+def _pack_round(members: pa.ListArray, capacity: int, nearly_full: int, last: bool, part: int) -> Iterator[pa.Table]:
+    """Packs bins (each a list of pieces) into fuller bins; some of them at a time, as pieces may carry their ids."""
     starts = members.offsets.to_numpy()
     pieces = members.flatten()
     starts = starts - starts[0]
@@ -75,15 +77,15 @@ def _pack_round(members: pa.ListArray, capacity: int, nearly_full: int, last: bo
     bounds = np.append(new_starts[:-1][firsts], new_starts[-1]).astype(np.int32)
     before = np.concatenate([[0], np.cumsum(lengths[take])])
     places = before[:-1] - np.repeat(before[bounds[:-1]], np.diff(bounds))
-    return pa.table(
-        {
-            "part": pa.array(np.full(len(firsts), part, np.int64)),
-            "bin": pa.array(np.arange(len(firsts), dtype=np.int64)),
-            "open": pa.array(still_open),
-            "members": pa.ListArray.from_arrays(pa.array(bounds), pieces.take(pa.array(take))),
-            "places": pa.ListArray.from_arrays(pa.array(bounds), pa.array(places.astype(np.int64))),
-        }
-    )
+    for a in range(0, len(firsts), EMITTED):
+        b = min(a + EMITTED, len(firsts))
+        own = slice(bounds[a], bounds[b])
+        offsets = pa.array(bounds[a : b + 1] - bounds[a])
+        yield pa.table({
+            "part": np.full(b - a, part, np.int64), "bin": np.arange(a, b), "open": still_open[a:b],
+            "members": pa.ListArray.from_arrays(offsets, pieces.take(pa.array(take[own]))),
+            "places": pa.ListArray.from_arrays(offsets, pa.array(places[own].astype(np.int64))),
+        })
 
 
 def encode_pieces(texts: list[str | None], ids: list[int], encoder: TextEncoder, capacity: int, end_id: int, keep_ids: bool) -> pa.StructArray:
@@ -142,13 +144,15 @@ def pack_documents(
         ]
         if found:
             pieces = pa.concat_arrays(found)
+            found.clear()
             single = pa.ListArray.from_arrays(pa.array(np.arange(len(pieces) + 1, dtype=np.int32)), pieces)
-            yield from _pack_round(single, capacity, nearly_full, False, TaskContext.get().partitionId()).to_batches(2000)
+            for table in _pack_round(single, capacity, nearly_full, False, TaskContext.get().partitionId()):
+                yield from table.to_batches()
 
     def next_round(last: bool):
         def pack(key: tuple, bins: pa.Table) -> pa.Table:
             members = bins.sort_by([("part", "ascending"), ("bin", "ascending")]).column("members").combine_chunks()
-            return _pack_round(members, capacity, nearly_full, last, key[0].as_py())
+            return pa.concat_tables(_pack_round(members, capacity, nearly_full, last, key[0].as_py()))
 
         return pack
 

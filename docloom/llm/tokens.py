@@ -26,8 +26,8 @@ _PRETOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|
 _PLAIN = re.compile("[\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]*")
 #: White space after a space, or a space at the end.
 _WIDE_SPACE = re.compile(r" (?:\s|$)")
-#: Pre-tokens kept per worker process; about 250 MB.
-_KNOWN_LIMIT = 1_300_000
+#: Pre-tokens kept per worker process; about 170 MB.
+_KNOWN_LIMIT = 900_000
 
 
 def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
