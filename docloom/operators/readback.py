@@ -42,8 +42,13 @@ def typed_value(v: Column, name: str, kind: str) -> Column:
         return tj.as_string(sub)
     if kind == "json":
         return F.when(~tj.is_absent_or_null(sub), F.to_json(sub))
-    if kind.startswith("cast:"):
-        return F.when(~tj.is_absent_or_null(sub), F.try_variant_get(sub, "$", kind[5:]))
+    if kind == "strings":
+        items = F.try_variant_get(sub, "$", "array<variant>")
+        fits = F.forall(items, lambda item: tj.is_absent_or_null(item) | tj.is_string(item))
+        return F.when(fits, F.transform(items, tj.as_string))
+    if kind.startswith("object:"):  # an object with the named text fields
+        inner = [tj.as_string(tj.field(sub, n)).alias(n) for n in kind[7:].split(",")]
+        return F.when(F.schema_of_variant(sub).startswith("OBJECT"), F.struct(*inner))
     raise ValueError(f"unknown field kind {kind!r}")
 
 

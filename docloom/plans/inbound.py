@@ -37,6 +37,12 @@ def repeated_file_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return inbound.repeated_files(record_lines(spark, root))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined lines per file and kind of fault, beside the file's data lines."""
+    lines = record_lines(spark, root)
+    return inbound.fault_counts(inbound.parse_csv(lines)).unionByName(inbound.fault_counts(inbound.parse_jsonl(lines)))
+
+
 # Reference SQL (DuckDB): files whose (file, line) pairs repeat.
 REPEATED_FILE_DELIVERIES_SQL = """
 WITH c AS (SELECT file_name, line_no, count(*) AS n FROM record_lines GROUP BY file_name, line_no)

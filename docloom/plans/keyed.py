@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docloom.operators.keyed import last_write_per_id as last_write, latest_per_key, repeated_keys
 from docloom.plans.purchases import purchase_documents, purchase_records
+from docloom.sources.parquet import read_table
 
 
 def last_write_per_id(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +56,28 @@ def approx_distinct_ids_per_account(spark: SparkSession, root: str) -> DataFrame
         F.count(F.lit(1)).cast("double").alias("approx_ids"),
         F.sum("_n").cast("bigint").alias("n_rows"),
     )
+
+
+def late_overwrites(spark: SparkSession, root: str) -> DataFrame:
+    """Ids whose stored record is older than another of theirs: a late event overwrote a newer one."""
+    stored = F.max(F.struct("row_seq", "time")).alias("stored")
+    newest = F.max(F.when(F.col("time").isNotNull(), F.struct("time", "row_seq"))).alias("newest")
+    rows = read_table(spark, root, "purchase_records").where("record_id is not null")
+    return rows.groupBy("record_id").agg(stored, newest).where("stored.time < newest.time").select(
+        "record_id",
+        F.col("stored.row_seq").alias("stored_seq"),
+        F.col("stored.time").alias("stored_time"),
+        F.col("newest.row_seq").alias("newest_seq"),
+        F.col("newest.time").alias("newest_time"),
+    )
+
+
+# Reference SQL (DuckDB): the stored row against the latest event of its id.
+LATE_OVERWRITES_SQL = """
+WITH s AS (SELECT record_id, row_seq, time FROM purchase_records WHERE record_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY row_seq DESC) = 1),
+n AS (SELECT record_id, row_seq, time FROM purchase_records WHERE record_id IS NOT NULL AND time IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY time DESC, row_seq DESC) = 1)
+SELECT s.record_id, s.row_seq AS stored_seq, s.time AS stored_time, n.row_seq AS newest_seq, n.time AS newest_time
+FROM s JOIN n USING (record_id) WHERE s.time < n.time
+"""

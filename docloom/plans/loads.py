@@ -23,7 +23,7 @@ from docloom.plans.purchases import DOCUMENT_COLUMNS, purchase_documents, purcha
 from docloom.plans.tables import ORDER_COLUMNS, orders_documents
 from docloom.sources import inbound
 from docloom.sources.bulk_files import read_bulk_files, replay, write_bulk_files
-from docloom.sources.generations import ensure_database, keyed_load, publish
+from docloom.sources.generations import current_generation, ensure_database, generation_properties, keyed_load, publish
 from docloom.sources.parquet import read_table
 from docloom.sources.search_sink import generation_for, load
 from docloom.workdir import run_folder
@@ -191,9 +191,8 @@ def orders_publish_two_generations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_documents(spark: SparkSession, root: str, index: str = LIVE_INDEX) -> DataFrame:
-    """Stored documents of one index (``doc_id``, ``source``), copies removed."""
-    docs = read_table(spark, root, "index_docs").filter(F.col("index_name") == index)
-    return docs.dropDuplicates(["doc_id"]).select("doc_id", "source")
+    """Stored documents of one index (``doc_id``, ``source``)."""
+    return read_table(spark, root, "index_docs").filter(F.col("index_name") == index).select("doc_id", "source")
 
 
 def reduced_documents(rows_docs: DataFrame) -> DataFrame:
@@ -228,18 +227,42 @@ def keyed_table_load(spark: SparkSession, root: str) -> DataFrame:
 # Watermarks of the incremental load: rows with W1 < ingested_at <= W2.
 INCREMENT_FROM = dt.datetime(2025, 7, 1, 0, 0, tzinfo=dt.timezone.utc)
 INCREMENT_TO = dt.datetime(2025, 12, 31, 23, 0, tzinfo=dt.timezone.utc)
+WATERMARK = "docloom.watermark"
+
+
+def load_increment(spark: SparkSession, rows: DataFrame, first: DataFrame, database: str, since: dt.datetime, until: dt.datetime) -> str:
+    """Applies the records that arrived in ``(since, until]`` to what the last run left in ``database``.
+
+    The first run starts from the documents ``first``. A later run takes the stored
+    watermark as its start when that is later than ``since``, so no record is applied
+    twice. Each generation carries its watermark as a table property and is published
+    in one step: the watermark moves exactly when the load succeeds. Returns the
+    published name.
+    """
+    full_name = f"{database}.{ALIAS}"
+    if current_generation(spark, ALIAS, database):
+        stored = spark.table(full_name)
+        mark = generation_properties(spark, ALIAS, database)[WATERMARK]
+        since = max(since, dt.datetime.fromisoformat(mark))
+    else:
+        stored = first.select("doc_id", "source", F.lit(False).alias("from_input"), F.lit(None).cast("bigint").alias("row_seq"))
+    if since >= until:
+        return full_name
+    docs = to_documents(arrived_between(rows, since, until), "record_id", DOCUMENT_COLUMNS, keep=["row_seq"])
+    new = docs.select("doc_id", F.col("doc").alias("source"), F.lit(True).alias("from_input"), "row_seq")
+    # one reduction over both: stored documents without a row number lose against any record
+    result = last_write_per_id(stored.unionByName(new), "doc_id", [F.coalesce("row_seq", F.lit(-1 << 62))])
+    publish(result, ALIAS, until, database, allow_empty=True, properties={WATERMARK: until.isoformat()})
+    return full_name
 
 
 def incremental_keyed_load(
     spark: SparkSession, root: str, since: dt.datetime = INCREMENT_FROM, until: dt.datetime = INCREMENT_TO
 ) -> DataFrame:
-    """Keyed load of the records that arrived in ``(since, until]``; the watermark moves after success."""
-    rows = arrived_between(purchase_records(spark, root), since, until)
-    result = _keyed_table_load(spark, root, rows, "incremental_keyed_load")
-    watermark = run_folder(spark, "incremental_watermark")
-    spark.createDataFrame([(until,)], "watermark timestamp").write.mode("overwrite").parquet(watermark)
-    log.info("watermark moved to %s", until.isoformat())
-    return result
+    """The live documents after a first keyed load of the records that arrived in ``(since, until]``."""
+    database = _database(spark, "incremental_keyed_load")
+    name = load_increment(spark, purchase_records(spark, root), live_documents(spark, root), database, since, until)
+    return spark.table(name).select("doc_id", "source", "from_input")
 
 
 def keyed_requests(docs: DataFrame) -> DataFrame:
@@ -253,14 +276,14 @@ def keyed_reload(docs: DataFrame, index: str, folder: str) -> tuple[DataFrame, d
 
     Repeated ids are reduced to their last row before sending, so every
     request carries one final document per id and resending any of them
-    changes nothing. Rows without id cannot be resent safely; they are counted
-    and left out of the load.
+    changes nothing. Rows without id are sent too, but the server gives them new
+    ids each time: the report counts them as ``unsafe_without_id``, since a
+    restart may store them twice.
     """
     without_id = docs.filter(F.col("record_id").isNull()).count()
     if without_id:
-        log.warning("%d rows without id are not sent: a restart could store them twice", without_id)
-    keyed = keyed_requests(docs).filter(F.col("record_id").isNotNull())
-    content, report = spooled_load(keyed, index, "record_id", folder)
+        log.warning("%d rows without id: a restart may store them twice", without_id)
+    content, report = spooled_load(keyed_requests(docs), index, "record_id", folder)
     report["unsafe_without_id"] = without_id
     return content.filter(~F.col("generated")).select("doc_id", "source"), report
 
@@ -277,13 +300,13 @@ def csv_file_load(spark: SparkSession, root: str) -> DataFrame:
         inbound.quarantine(parsed).write.parquet(f"{folder}/quarantine")
         counts = line_counts(parsed)
         rows = inbound.typed_rows(parsed)
-        last = latest_per_key(rows, "id", ["file_name", "line_no"]).select(*inbound.CSV_COLUMNS)
+        last = last_write_per_id(rows, "id", ["file_name", "line_no"]).select(*inbound.CSV_COLUMNS)
         content, report = spooled_load(last, "purchases_inbound", "id", f"{folder}/index")
     finally:
         parsed.unpersist()
-    log.info("csv load: %d lines read, %d valid, %d quarantined, %d documents sent",
+    log.info("csv load: %d lines read, %d rows sent, %d quarantined, %d documents after the last write per id",
              counts["read"], counts["valid"], counts["quarantined"], report["rows_sent"])
-    return content.select("doc_id", "source")
+    return content.select(F.when(~F.col("generated"), F.col("doc_id")).alias("doc_id"), "source")
 
 
 def jsonl_file_load(spark: SparkSession, root: str) -> DataFrame:
@@ -294,8 +317,7 @@ def jsonl_file_load(spark: SparkSession, root: str) -> DataFrame:
         inbound.quarantine(parsed).write.parquet(f"{folder}/quarantine")
         counts = line_counts(parsed)
         rows = inbound.typed_rows(parsed)
-        keyed = latest_per_key(rows, "id", ["file_name", "line_no"])
-        last = keyed.unionByName(rows.filter(F.col("id").isNull())).select(*inbound.CSV_COLUMNS)
+        last = last_write_per_id(rows, "id", ["file_name", "line_no"]).select(*inbound.CSV_COLUMNS)
         content, report = spooled_load(
             last, "purchases_inbound", "id", f"{folder}/index", fill_null_for_empty_column="true"
         )

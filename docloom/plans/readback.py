@@ -15,14 +15,14 @@ LIVE_INDEX = "purchases_20251231-230000"
 READBACK_FIELDS = {
     **PURCHASE_FIELDS,
     "attrs": "json",
-    "tags": "cast:array<string>",
-    "ship_to": "cast:struct<city:string,postcode:string>",
+    "tags": "strings",
+    "ship_to": "object:city,postcode",
 }
 
 
 def index_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Stored documents, copies removed (a document is identified by index and id)."""
-    return read_table(spark, root, "index_docs").dropDuplicates(["index_name", "doc_id"])
+    """Stored documents, each once: an index holds one document per id."""
+    return read_table(spark, root, "index_docs")
 
 
 def readback_typed_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,23 @@ def task_report_total(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def load_throughput_by_size(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted items per second of server time by request size (powers of two), per load."""
+    replies = bulk_replies(spark, root)
+    request = ["load_id", "request_no"]
+    attempts = replies.groupBy(*request, "attempt").agg(F.max("took_ms").alias("took_ms"))
+    served = attempts.groupBy(*request).agg(F.sum("took_ms").alias("server_ms"))
+    accepted = R.item_outcomes(replies).where("outcome = 'accepted'").groupBy(*request).agg(F.count(F.lit(1)).alias("accepted"))
+    sizes = read_table(spark, root, "bulk_requests").groupBy(*request).agg(F.max("body_bytes").alias("body_bytes"))
+    # the highest bit of the size, as its binary text is as long as that bit is high
+    size_from = F.when(F.col("body_bytes") >= 1, F.expr("shiftleft(1L, length(bin(body_bytes)) - 1)"))
+    joined = served.join(accepted, request, "left").join(sizes, request, "left").withColumn("size_from", size_from)
+    totals = joined.groupBy("load_id", "size_from").agg(
+        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("accepted"), F.lit(0)).alias("accepted"), F.sum("server_ms").alias("server_ms")
+    )
+    return totals.withColumn("items_per_s", F.when(F.col("server_ms") > 0, F.col("accepted") * 1000 / F.col("server_ms")))
+
+
 def load_acceptance_report(spark: SparkSession, root: str) -> DataFrame:
     """Per load run: sent, accepted and reported counts, and whether it may be published."""
     runs = read_table(spark, root, "load_runs").select("load_id")

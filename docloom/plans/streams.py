@@ -16,7 +16,8 @@ from docloom.workdir import run_folder
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` of ``root`` as a stream: its files are the stream's input."""
-    return S.read_stream(spark, root, f"{name}.parquet")
+    # a stream takes a plain path for a folder; a pattern also matches a table in a single file
+    return S.read_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def streaming_keyed_load(spark: SparkSession, root: str) -> DataFrame:

@@ -44,8 +44,12 @@ def current_generation(spark: SparkSession, name: str, database: str | None = No
     full = f"{database}.{name}" if database else name
     if not spark.catalog.tableExists(full):
         return None
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_qualified(database, name)}").collect()}
-    return props.get(GENERATION_PROPERTY)
+    return generation_properties(spark, name, database).get(GENERATION_PROPERTY)
+
+
+def generation_properties(spark: SparkSession, name: str, database: str | None = None) -> dict[str, str]:
+    """What was stored with the published name, its generation included."""
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_qualified(database, name)}").collect()}
 
 
 def publish(
@@ -56,13 +60,14 @@ def publish(
     drop_previous: bool = False,
     allow_empty: bool = False,
     generation_prefix: str | None = None,
+    properties: dict[str, str] | None = None,
 ) -> str:
     """Writes ``df`` as a new generation and points ``name`` at it; returns the generation.
 
     Fails, leaving the current generation visible, when ``name`` is a plain
     table, when the generation already exists, or when ``df`` is empty (unless
     ``allow_empty``). Generations are named after ``generation_prefix``
-    (the stable name by default).
+    (the stable name by default). ``properties`` become visible with the generation.
     """
     spark = df.sparkSession
     at = at or dt.datetime.now(dt.timezone.utc)
@@ -77,9 +82,10 @@ def publish(
         raise PublishError("refusing to publish an empty generation")
     previous = current_generation(spark, name, database)
     df.write.mode("errorifexists").saveAsTable(_qualified(database, generation))
+    stored = ", ".join(f"'{k}' = '{v}'" for k, v in {GENERATION_PROPERTY: generation, **(properties or {})}.items())
     spark.sql(
         f"CREATE OR REPLACE VIEW {_qualified(database, name)} "
-        f"TBLPROPERTIES ('{GENERATION_PROPERTY}' = '{generation}') "
+        f"TBLPROPERTIES ({stored}) "
         f"AS SELECT * FROM {_qualified(database, generation)}"
     )
     log.info("%s now reads %s (was %s)", full_name, generation, previous)

@@ -14,23 +14,25 @@ so valid and quarantined lines always cover the input exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.functions import typed_json as tj
-from docloom.functions.json_text import json_text_is_valid
+from docloom.functions.json_text import json_text_is_valid, without_repeated_keys
 
 CSV_COLUMNS = ["id", "account", "time", "purchase", "flg", "score", "comment"]
 BYTE_ORDER_MARK = "\ufeff"
 
 # One CSV field: quoted (with "" as an escaped quote) or unquoted without quotes or commas.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
-_LINE = "^" + _FIELD + "(?:," + _FIELD + ")*+$"
-_FIELDS = r'(?:^|,)("(?:[^"]|"")*+"|[^",]*+)'
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DAY = r"^[0-9]{8}$"
+# Patterns end in \z: a $ would also match before a line end at the end of the text.
+_LINE = "^" + _FIELD + "(?:," + _FIELD + r")*+\z"
+# Applied to the line with a comma in front, so that every field has one.
+_FIELDS = ",(" + _FIELD + ")"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DAY = r"^[0-9]{8}\z"
 
 
 def distinct_lines(lines: DataFrame, suffix: str) -> DataFrame:
@@ -60,13 +62,13 @@ def parse_csv(lines: DataFrame) -> DataFrame:
     text = _strip_cr(F.col("line"))
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")).otherwise(text)
     data = raw.withColumn("_text", text).filter((F.col("line_no") > 1) & (F.col("_text") != ""))
-    fields = F.regexp_extract_all(F.col("_text"), F.lit(_FIELDS), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_FIELDS), 1)
     split = data.withColumn("_well_formed", F.col("_text").rlike(_LINE)).withColumn(
         "_fields", F.when(F.col("_well_formed"), fields)
     )
     values = F.transform(F.col("_fields"), _unquote)
     split = split.withColumn("_v", values)
-    v = [F.col("_v")[i] for i in range(len(CSV_COLUMNS))]
+    v = [F.get("_v", i) for i in range(len(CSV_COLUMNS))]
     flg_text = F.lower(v[4])
     typed = split.select(
         "file_name",
@@ -117,8 +119,11 @@ def parse_jsonl(lines: DataFrame) -> DataFrame:
     raw = distinct_lines(lines, ".jsonl")
     text = F.regexp_replace(_strip_cr(F.col("line")), r"^[ \t\n\r]+|[ \t\n\r]+\z", "")
     data = raw.withColumn("_text", text).filter(F.col("_text") != "")
-    v = F.try_parse_json(F.col("_text"))
-    parsed = data.withColumn("_ok", json_text_is_valid(F.col("_text"))).withColumn("_v", v)
+    # the parser refuses repeated keys; in these files the last one counts, so such lines are written anew
+    checked = data.withColumn("_ok", json_text_is_valid(F.col("_text")))
+    mended = without_repeated_keys(F.when(~F.col("_ok"), F.col("_text")))
+    checked = checked.withColumn("_text", F.when(F.col("_ok"), F.col("_text")).otherwise(mended)).withColumn("_ok", F.col("_text").isNotNull())
+    parsed = checked.withColumn("_v", F.try_parse_json(F.col("_text")))
     pv = F.col("_v")
     subs = {name: tj.field(pv, name) for name in CSV_COLUMNS}
 
@@ -168,6 +173,25 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("valid")).select("file_name", "line_no", "line", "reason")
 
 
+def fault_counts(parsed: DataFrame) -> DataFrame:
+    """Per file and kind of fault the lines that have it, with all data lines of the file.
+
+    Kinds are quotes, field_count, malformed, not_object, and value for a field that does not convert.
+    """
+    reason = F.col("reason")
+    kind = (
+        F.when(reason.startswith("unbalanced"), "quotes")
+        .when(reason.startswith("expected"), "field_count")
+        .when(reason.startswith("not one"), "malformed")
+        .when(reason.startswith("not a"), "not_object")
+        .when(reason.isNotNull(), "value")
+    )
+    counts = parsed.groupBy("file_name", kind.alias("reason")).agg(F.count(F.lit(1)).alias("n_lines"))
+    # a row per file and kind is left here, so the window is small
+    whole_file = Window.partitionBy("file_name")
+    return counts.withColumn("data_lines", F.sum("n_lines").over(whole_file)).where("reason is not null")
+
+
 def repeated_files(lines: DataFrame) -> DataFrame:
     """Files whose lines occur more than once: most copies of one line, distinct line numbers."""
     per_line = lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("_c"))

@@ -31,15 +31,10 @@ from docloom.streaming.micro_batches import attempt_folder, latest_attempts
 log = logging.getLogger("docloom.streaming")
 
 
-def read_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``pattern``, read as a stream with their schema."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """Parquet files as a stream with their schema; ``path`` is a file, a folder of files, or a pattern of either."""
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:

@@ -201,3 +201,24 @@ def test_random_json_lines_match_the_rules(spark):
             assert row.id == obj.get("id") and row.comment == obj.get("comment") and row.flg == obj.get("flg")
             purchase = obj.get("purchase")
             assert row.purchase == (None if purchase is None else str(purchase))
+
+
+def test_short_lines_empty_first_fields_and_trailing_returns(spark):
+    lines = ["header", "1,2", ",5,,,,,x", '1,2,,,,,"x"\r\r', '1,2,,,,,"x"\r', "1,2,,,,,a,b", ",,,,,,"]
+    rows = inbound.parse_csv(_lines(spark, "a.csv", lines)).orderBy("line_no").collect()
+    assert [(r.line_no, r.valid, r.id, r.account, r.comment) for r in rows if r.valid] == [
+        (3, True, None, 5, "x"), (5, True, 1, 2, "x"), (7, True, None, None, None),
+    ]
+
+
+def test_other_keys_may_repeat(spark):
+    lines = ['{"id":1,"zz":1,"zz":2}', '{"id":1,"q":{"a":1,"a":2}}', '{"id":1} x', "[1]"]
+    rows = inbound.parse_jsonl(_lines(spark, "a.jsonl", lines)).orderBy("line_no").collect()
+    assert [(r.valid, r.id) for r in rows] == [(True, 1), (True, 1), (False, None), (False, None)]
+
+
+def test_fault_counts_add_up_to_the_quarantines(spark, sf001):
+    summary = plans.quarantine_summary(spark, sf001).collect()
+    assert sum(r.n_lines for r in summary) == plans.csv_quarantine(spark, sf001).count() + plans.jsonl_quarantine(spark, sf001).count()
+    assert {r.reason for r in summary} <= {"quotes", "field_count", "value", "malformed", "not_object"}
+    assert all(r.n_lines <= r.data_lines for r in summary)

@@ -95,3 +95,13 @@ def test_typed_reading_rules(spark):
     assert seconds == 1422386629
     assert two.score == float("inf") and two.flg is False and two.comment == "x" and two.time is None
     assert three.record_id is None and three.score is None and three.time is None
+
+
+def test_inner_values_of_the_wrong_type_are_null(spark):
+    from docloom.operators.readback import typed_documents
+
+    sources = ['{"tags":["a",null],"ship_to":{"city":"x","postcode":5}}', '{"tags":[1],"ship_to":"x"}', '{"tags":"a","ship_to":{}}', "{}"]
+    docs = spark.createDataFrame([(s,) for s in sources], "source string")
+    rows = typed_documents(docs, "source", {k: readback.READBACK_FIELDS[k] for k in ("tags", "ship_to")}).collect()
+    assert [r.tags for r in rows] == [["a", None], None, None, None]
+    assert [r.ship_to and tuple(r.ship_to) for r in rows] == [("x", None), None, (None, None), None]

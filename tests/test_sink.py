@@ -232,7 +232,7 @@ def test_spool_load_end_to_end(spark, tmp_path):
 
 
 def test_http_transport_builds_requests(monkeypatch):
-    """No server: urlopen is replaced and every request it would send is recorded."""
+    """No server: the opener is replaced and every request it would send is recorded."""
     import io
     import urllib.error
 
@@ -249,13 +249,13 @@ def test_http_transport_builds_requests(monkeypatch):
         def __exit__(self, *exc):
             return False
 
-    def fake_urlopen(req, timeout):
+    def fake_open(opener, req, timeout):
         seen.append((req.full_url, req.get_method(), dict(req.header_items()), req.data, timeout))
         if req.full_url.endswith("/missing"):
             raise urllib.error.HTTPError(req.full_url, 404, "not found", {}, io.BytesIO(b"{}"))
         return Reply(b'{"ok":true}')
 
-    monkeypatch.setattr(T.urllib.request, "urlopen", fake_urlopen)
+    monkeypatch.setattr(T.urllib.request.OpenerDirector, "open", fake_open)
     # made-up credentials, only to check the header
     http = T.HttpTransport({"nodes": "a.example:9200, b.example:9201", "use_ssl": "true", "auth_method": "basic",
                             "user": "username", "password": "password", "timeout_millis": "5000"})
@@ -286,3 +286,27 @@ def test_name_rules_agree(spark):
     for suffix in (0, 16):
         got = {r.n: r.ok for r in df.select("n", name_is_valid(F.col("n"), suffix).alias("ok")).collect()}
         assert got == {n: name_problem(n, suffix) is None for n in names}
+
+
+def test_unknown_options_are_refused():
+    with pytest.raises(ValueError, match="bulk_action"):
+        check_options({"index": "a", "nodes": "h:9200", "bulk_action": "5"}, ["x"])
+
+
+def test_broken_replies_are_retried_with_ids(monkeypatch):
+    import http.client
+
+    class Broken:
+        calls = 0
+
+        def request(self, *_):
+            self.calls += 1
+            if self.calls < 3:
+                raise http.client.RemoteDisconnected("made up for the test")
+            return 200, b"{}"
+
+    client = search_sink.Client(Broken(), DEFAULTS, has_id=True)
+    client.sleep = lambda _: None
+    assert client.send("GET", "/")[0] == 200 and client.transport.calls == 3
+    with pytest.raises(http.client.HTTPException):
+        search_sink.Client(Broken(), DEFAULTS, has_id=False).send("GET", "/")
