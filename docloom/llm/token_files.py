@@ -40,7 +40,7 @@ FRAME_BYTES = 1 << 18
 class FrameWriter:
     """Writes frames and the seek table to a binary stream."""
 
-    def __init__(self, stream, level: int = 3):
+    def __init__(self, stream, level: int = 1):
         import zstandard
 
         self._stream = stream

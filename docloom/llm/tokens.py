@@ -104,9 +104,10 @@ class TextEncoder:
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         spaced, bare = self._known
-        if len(spaced) + len(bare) > _KNOWN_LIMIT:
-            spaced.clear()
-            bare.clear()
+        for known in self._known:
+            if len(known) > _KNOWN_LIMIT:  # the latest go: frequent words came early
+                for _ in range(_KNOWN_LIMIT // 2):
+                    known.popitem()
         out: list = [b""] * len(texts)
         open_texts, starts, unknown = [], {}, {}
         for k, text in enumerate(texts):
