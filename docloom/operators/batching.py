@@ -246,7 +246,7 @@ def string_slices(arr: pa.Array):
 
 def bulk_bodies(
     docs: DataFrame,
-    shard: Column | str,
+    shard: Column | str | None,
     order_by: Sequence[str | Column],
     max_docs: int = DEFAULT_MAX_DOCS,
     max_bytes: int | None = DEFAULT_MAX_BYTES,
@@ -262,9 +262,15 @@ def bulk_bodies(
     shuffle (on the shard) and one ordered pass produce every body.
     ``with_body`` adds the body text (for file export); ``with_md5`` off
     leaves ``body_md5`` null and skips hashing.
+
+    Without a ``shard`` the partitions of ``docs`` are the shards as they are:
+    nothing is shuffled, and ``order_by`` sorts within them.
     """
     check_limits(max_docs, max_bytes)
-    shard_col = F.col(shard) if isinstance(shard, str) else shard
+    if shard is None:
+        shard_col = F.spark_partition_id()
+    else:
+        shard_col = F.col(shard) if isinstance(shard, str) else shard
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     order_names = [f"_o{i}" for i in range(len(order_cols))]
     narrow = docs.select(
@@ -273,7 +279,10 @@ def bulk_bodies(
         F.col("doc_bytes").cast("bigint").alias("_size"),
         bulk_entry(F.col("action"), F.col("doc")).alias("_entry"),
     )
-    ordered = _partition_sorted(narrow, "shard", [F.col(n) for n in order_names])
+    if shard is not None:
+        ordered = _partition_sorted(narrow, "shard", [F.col(n) for n in order_names])
+    else:
+        ordered = narrow.sortWithinPartitions(*order_names) if order_names else narrow
     schema = BODY_SCHEMA + (", body string" if with_body else "")
 
     def emit(rows: list[_OpenBody]) -> pa.RecordBatch:

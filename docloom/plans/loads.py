@@ -36,11 +36,6 @@ LIVE_PUBLISHED_AT = dt.datetime(2025, 12, 31, 23, 0, tzinfo=dt.timezone.utc)
 DEFAULT_AT = dt.datetime(2026, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def default_shards(spark: SparkSession) -> int:
-    """Shards for exports whose shard is free: enough to keep every core busy, at least 16."""
-    return max(16, spark.sparkContext.defaultParallelism * 4)
-
-
 def spooled_load(df: DataFrame, index: str, id: str | None, folder: str, **options) -> tuple[DataFrame, dict]:
     """Loads ``df`` through the spool transport; returns the index content and the load report."""
     report = load(df, index=index, id=id, transport="spool", spool_path=folder, **options)
@@ -112,9 +107,7 @@ def _export_docs(spark: SparkSession, root: str) -> DataFrame:
 def bulk_file_export(spark: SparkSession, root: str) -> DataFrame:
     """Bulk requests of an insert load written as NDJSON files (one per request), read back."""
     folder = run_folder(spark, "bulk_file_export")
-    docs = _export_docs(spark, root)
-    shards = default_shards(spark)
-    report = write_bulk_files(docs, folder, F.pmod(F.xxhash64("row_seq"), F.lit(shards)), ["row_seq"])
+    report = write_bulk_files(_export_docs(spark, root), folder, None, ["row_seq"])
     log.info("bulk export: %d rows in %d files", report["rows"], report["files"])
     return read_bulk_files(spark, folder).select("file", "action", "doc")
 
@@ -122,13 +115,11 @@ def bulk_file_export(spark: SparkSession, root: str) -> DataFrame:
 def lineitem_export_without_ids(spark: SparkSession, root: str) -> DataFrame:
     """Line items as NDJSON bulk files without ids (the table has no unique key), read back.
 
-    Shards hash the document text, so a hot order key still spreads evenly.
+    Requests are cut within the scan's partitions, so a hot order key moves nothing.
     """
     folder = run_folder(spark, "lineitem_export")
     lines = read_table(spark, root, "lineitem")
-    docs = to_documents(lines)
-    shards = default_shards(spark)
-    write_bulk_files(docs, folder, F.pmod(F.xxhash64("doc"), F.lit(shards)), ["doc"])
+    write_bulk_files(to_documents(lines), folder, None, [])
     return read_bulk_files(spark, folder).select("file", "action", "doc")
 
 
