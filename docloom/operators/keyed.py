@@ -7,7 +7,7 @@ therefore leaves, per id, the last row, plus every id-less row.
 The reduction is a ``groupBy`` with ``max_by``: Spark aggregates partially on
 the map side, so a hot id (or a hot account) is reduced inside each task before
 the shuffle and never gathers its rows into one task. Stored and incoming
-documents are matched with sort-merge joins, since both grow with the data.
+documents are reduced together in the same way.
 """
 
 from __future__ import annotations
@@ -51,17 +51,18 @@ def apply_index_actions(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     for id-less rows), ``source``, already reduced to one row per id. Incoming
     documents replace stored ones with the same id whole; other stored
     documents are kept; id-less incoming rows are appended. Returns
-    ``doc_id``, ``source``, ``from_input``.
+    ``doc_id``, ``source``, ``from_input`` and ``replaced`` (it took the place of
+    a stored document). One shuffle brings both sides of an id together.
     """
-    keyed_in = incoming.filter(F.col("doc_id").isNotNull())
-    kept = existing.join(keyed_in.select("doc_id").hint("merge"), "doc_id", "left_anti")
-    return (
-        kept.select("doc_id", "source", F.lit(False).alias("from_input"))
-        .unionByName(keyed_in.select("doc_id", "source", F.lit(True).alias("from_input")))
-        .unionByName(
-            incoming.filter(F.col("doc_id").isNull()).select("doc_id", "source", F.lit(True).alias("from_input"))
-        )
+    both = existing.select("doc_id", "source", F.lit(False).alias("from_input")).unionByName(
+        incoming.select("doc_id", "source", F.lit(True).alias("from_input"))
+    )
+    keyed = both.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.max_by("source", "from_input").alias("source"),
+        F.max("from_input").alias("from_input"),
+        (F.max("from_input") & ~F.min("from_input")).alias("replaced"),
     )
+    return keyed.unionByName(both.filter(F.col("doc_id").isNull()).withColumn("replaced", F.lit(False)))
 
 
 def repeated_keys(df: DataFrame, key: str, seq: str, doc: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.operators.keyed import apply_index_actions
@@ -106,16 +106,15 @@ def keyed_load(
 
     Returns the new generation and counts of replaced, added and kept documents.
     """
-    result = apply_index_actions(existing, incoming)
-    generation = publish(result, name, at, database, drop_previous, allow_empty=True)
-    stored = existing.sparkSession.table(f"{database}.{generation}" if database else generation)
-    replaced_ids = existing.select("doc_id").join(incoming.select("doc_id").hint("merge"), "doc_id", "left_semi")
-    counts = stored.agg(
-        F.count(F.when(~F.col("from_input"), 1)).alias("kept"),
-        F.count(F.when(F.col("from_input"), 1)).alias("from_input"),
-    ).first()
-    replaced = replaced_ids.count()
-    report = {"kept": counts["kept"], "replaced": replaced, "added": counts["from_input"] - replaced}
+    counts = Observation("docloom_keyed_load")
+    result = apply_index_actions(existing, incoming).observe(
+        counts,
+        F.count_if(~F.col("from_input")).alias("kept"),
+        F.count_if(F.col("replaced")).alias("replaced"),
+        F.count_if(F.col("from_input") & ~F.col("replaced")).alias("added"),
+    )
+    generation = publish(result.drop("replaced"), name, at, database, drop_previous, allow_empty=True)
+    report = dict(counts.get)
     log.info("keyed load into %s: %s", generation, report)
     return generation, report
 

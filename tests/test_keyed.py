@@ -98,7 +98,7 @@ def test_apply_index_actions(spark):
     existing = spark.createDataFrame([("1", "old1"), ("2", "old2")], "doc_id string, source string")
     incoming = spark.createDataFrame([("1", "new1"), ("3", "new3"), (None, "x")], "doc_id string, source string")
     got = sorted(map(tuple, apply_index_actions(existing, incoming).collect()), key=repr)
-    assert got == sorted([("1", "new1", True), ("2", "old2", False), ("3", "new3", True), (None, "x", True)], key=repr)
+    assert got == sorted([("1", "new1", True, True), ("2", "old2", False, False), ("3", "new3", True, False), (None, "x", True, False)], key=repr)
 
 
 def test_nested_orders_lines(spark, sf001):
