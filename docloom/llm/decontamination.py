@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ class ItemIndex:
 def build_index(items: list[tuple[int, str]]) -> ItemIndex:
     """``items`` are (item_id, text); the last sentence or line of a text, of five words at least, is its answer."""
     texts = [text or "" for _, text in items]
-    words = split_words(pa.array(texts, pa.string()))
+    words = split_words(pc.utf8_lower(pa.array(texts, pa.string())))
     lengths = np.diff(words.first)
     pairs, counts = np.unique(np.stack([words.hashes, words.texts().astype(np.uint64)]), axis=1, return_counts=True)
     terms, first, df = np.unique(pairs[0], return_index=True, return_counts=True)
@@ -155,7 +156,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, leas
         def search_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in (b for whole in batches for b in slices(whole, "text")):
-                words = split_words(batch.column("text"))
+                words = split_words(pc.utf8_lower(batch.column("text")))  # also accented capitals
                 best: dict[tuple[int, int], float] = {}
                 for text, passage in _possible(index, words, threshold).tolist():
                     begin = words.first[text] + passage * (index.passage // 2)

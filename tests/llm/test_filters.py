@@ -141,6 +141,13 @@ def test_benchmark_items_are_found_where_they_are(spark, documents, texts):
     assert {(r.doc_id, r.item_id) for r in leaked.collect()} == {(79, 1), (7, 5)}
 
 
+def test_benchmark_items_in_capitals(spark):
+    item = "où est né le château près de l'église à côté du vieux marché"
+    docs = spark.createDataFrame([(1, f"avant {item.upper()} après")], "doc_id bigint, text string")
+    found = leaked_items(docs, spark.createDataFrame([(3, item)], "item_id bigint, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 3)]
+
+
 def test_benchmark_of_odd_tables(spark, documents, no_documents):
     items = spark.createDataFrame([(1, "five words are in here")], "item_id bigint, text string")
     assert leaked_items(no_documents, items).count() == 0
