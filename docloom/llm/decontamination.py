@@ -154,7 +154,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, leas
 
     def searched(shared):
         def search_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = shared.value
+            index = ItemIndex(**shared.value)
             for batch in (b for whole in batches for b in slices(whole, "text")):
                 words = split_words(pc.utf8_lower(batch.column("text")))  # also accented capitals
                 best: dict[tuple[int, int], float] = {}
@@ -183,6 +183,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, leas
         # bounded: a block of the test set, of about INDEX_BYTES of text
         block = [tuple(r) for r in usable.where(F.pmod(F.xxhash64("item_id"), F.lit(indexes)) == k).orderBy("item_id", "text").collect()]
         if block:
-            own = texts.mapInArrow(searched(spark.sparkContext.broadcast(build_index(block))), schema)
+            # sent as plain values, since executors need no copy of this package
+            own = texts.mapInArrow(searched(spark.sparkContext.broadcast(vars(build_index(block)))), schema)
             found = own if found is None else found.unionByName(own)
     return found if found is not None else spark.createDataFrame([], schema)
