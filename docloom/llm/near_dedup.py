@@ -8,15 +8,18 @@ paired with its closest. Every pair is then confirmed on the full shingle sets,
 and confirmed links form the groups.
 
 Equal shingle sets are folded into one representative first, so thousands of
-exact copies cost as much as one document. Pairs are confirmed in two steps: the
-closest earlier partner of each document, then those pairs whose documents are
-not yet in one group.
+exact copies cost as much as one document. Linking has two steps. The closest
+earlier partner of each document gives most groups. Then every bucket that still
+holds several groups is searched whole: documents of different groups that look
+alike by signature form clusters, and within a cluster all such pairs are compared
+on their full sets.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +33,12 @@ from docloom.llm.words import mix, slices, split_words
 #: Values in a band, and permutations; each gives two values. Two sets at 0.8 share no band with a chance of 6e-7.
 BAND = 5
 PERMUTATIONS = 90
-#: A document is compared by signature with so many others of each bucket, those with the most similar next values,
-#: and paired with so many of them. The buckets of two linked documents meet a dozen times, each time with other company.
+#: To find its closest partner, a document is compared by signature with so many others of each bucket, those with the
+#: most similar next values, and paired with so many of them. Links that this misses are found in the second step.
 COMPARED = 4096
 PARTNERS = 8
+#: Documents of a cluster that are held together; larger clusters are compared block by block.
+BLOCK = 256
 
 
 def _band_keys(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,6 +122,101 @@ def _closest_in_bucket(batches: Iterator[pa.RecordBatch], least_equal: int) -> I
             keys, docs, signatures = keys[rest:], docs[rest:], signatures[rest:]
 
 
+def _merged(groups: np.ndarray, labels: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``labels`` after all rows of different groups that are alike have been given one label.
+
+    ``alike(row, open_rows)`` gives the places, after ``row``, of the open rows that are alike. Rows are sorted by group, the largest group last.
+    """
+    labels = labels.copy()
+    for row in range(np.searchsorted(groups == groups[-1], True) if len(groups) else 0):
+        open_rows = (groups[row + 1 :] != groups[row]) & (labels[row + 1 :] != labels[row])
+        if open_rows.any():
+            met = np.unique(labels[row + 1 :][alike(row, open_rows)])
+            if len(met):
+                labels[np.isin(labels, met)] = labels[row]
+    return labels
+
+
+def _largest_last(groups: np.ndarray) -> np.ndarray:
+    """An order of the rows by group, smaller groups first."""
+    _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    return np.lexsort((group, sizes[group]))
+
+
+def _clusters_in_bucket(batches: Iterator[pa.RecordBatch], least_equal: int) -> Iterator[pa.RecordBatch]:
+    """Ties documents of different groups that look alike by signature; rows arrive sorted by key."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain((b for b in batches if b.num_rows), [None]):
+        if batch is not None:
+            held.append(batch)
+            if held[0].column("key")[0] == batch.column("key")[-1]:
+                continue  # the bucket may go on
+        if not held:
+            break
+        rows = pa.Table.from_batches(held).combine_chunks()
+        keys, docs, groups = (rows.column(c).to_numpy() for c in ("key", "doc_id", "component"))
+        signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, 2 * PERMUTATIONS)
+        begins = [*np.flatnonzero(np.diff(keys, prepend=~keys[:1])).tolist(), len(keys)]
+        if batch is not None:
+            begins.pop()
+        lows, highs = [], []
+        for begin, end in zip(begins[:-1], begins[1:], strict=True):
+            order = begin + _largest_last(groups[begin:end])
+            own = signatures[order]
+
+            def alike(row: int, open_rows: np.ndarray, own: np.ndarray = own) -> np.ndarray:
+                later = np.flatnonzero(open_rows)
+                return later[np.count_nonzero(own[row + 1 + later] == own[row], axis=1) >= least_equal]
+
+            labels = _merged(groups[order], np.arange(len(order)), alike)
+            tied = np.flatnonzero(labels != np.arange(len(order)))
+            lows.append(docs[order[labels[tied]]])
+            highs.append(docs[order[tied]])
+        if lows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lows)), pa.array(np.concatenate(highs))], ["a", "b"])
+        held = rows.slice(begins[-1]).combine_chunks().to_batches() if batch is not None else []
+
+
+def _linked_groups(rows: pa.Table, percent: int) -> pa.Table:
+    """Links between the groups of ``rows`` (component, shingles) that have documents alike enough on their full sets."""
+    rows = rows.take(pa.array(_largest_last(rows.column("component").to_numpy()))).combine_chunks()
+    names, groups = np.unique(rows.column("component").to_numpy(), return_inverse=True)
+    sets = rows.column("shingles").combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    values, shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    own = np.zeros(len(values), bool)
+
+    def alike(row: int, open_rows: np.ndarray) -> np.ndarray:
+        own[shingles[first[row] : first[row + 1]]] = True
+        begin = first[row + 1]
+        shared = np.add.reduceat(own[shingles[begin:]], first[row + 1 : -1] - begin, dtype=np.int64)
+        own[shingles[first[row] : first[row + 1]]] = False
+        return np.flatnonzero(open_rows & (100 * shared >= percent * (sizes[row] + sizes[row + 1 :] - shared)))
+
+    labels = _merged(groups, groups, alike)
+    return pa.table({"a": names[labels], "b": names[groups]}).filter(pa.array(labels != groups))
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """``members`` (doc_id, cluster, component), each once for every ``task`` that compares it with others of its cluster.
+
+    Any two members of a cluster that differ in component share a task, and a task has about two blocks at most.
+    """
+    wide = members.groupBy("cluster").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+    large = members.groupBy("component", "cluster").agg(F.count("*").alias("own_n")).where(F.col("own_n") > BLOCK)
+    # both are small: a row stands for more than a block of members
+    placed = members.join(F.broadcast(wide), "cluster", "left").join(F.broadcast(large), ["component", "cluster"], "left")
+    part = lambda of, n: F.pmod(F.xxhash64(of), F.ceil(F.col(n) / BLOCK))
+    block = F.when(F.col("own_n").isNotNull(), F.xxhash64("component", part("doc_id", "own_n"))).otherwise(F.coalesce(part("component", "n"), F.lit(0)))
+    placed = written(placed.select("doc_id", "cluster", "component", block.alias("block")), "clusters")
+    blocks = placed.groupBy("cluster", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    side = lambda name: blocks.select("cluster", *(F.col(c).alias(f"{name}_{c}") for c in ("block", "low", "high")))
+    tasks = side("a").join(side("b"), "cluster").where("a_block <= b_block and least(a_low, b_low) < greatest(a_high, b_high)")
+    needed = tasks.select("cluster", F.xxhash64("cluster", "a_block", "b_block").alias("task"), F.explode(F.array_distinct(F.array("a_block", "b_block"))).alias("block"))
+    return placed.join(needed, ["cluster", "block"]).select("doc_id", "component", "task")
+
+
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id and its distinct shingle hashes."""
 
@@ -159,7 +259,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     buckets = distinct.select("doc_id", F.explode(F.arrays_zip("keys", "following")).alias("band")).select("doc_id", F.col("band.keys").alias("key"), "band.following")
     sorted_buckets = buckets.repartition("key").sortWithinPartitions("key", "following", "doc_id")
     shared = sorted_buckets.mapInArrow(lambda rows: repeated_keys(rows, "key"), "doc_id bigint, key bigint, following bigint")
-    with_signature = written(shared, "buckets").hint("merge").join(sketched.select("doc_id", "signature"), "doc_id")
+    in_buckets = written(shared, "buckets")
+    with_signature = in_buckets.hint("merge").join(sketched.select("doc_id", "signature"), "doc_id")
     together = with_signature.repartition("key").sortWithinPartitions("key", "following", "doc_id").select("key", "doc_id", "signature")
     # a pair that is alike enough has fewer equal values than this once in 100,000 times
     share = percent / 100
@@ -167,18 +268,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     near = together.mapInArrow(lambda rows: _closest_in_bucket(rows, least_equal), "a bigint, b bigint").where("a <> b")
     pairs = written(near.groupBy("a", "b").agg(F.count("*").alias("bands")), "pairs")
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = written(shingle_sets(texts.hint("merge").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), shingle_words), "sets")
+    def sets_of(ids: DataFrame) -> DataFrame:
+        return written(shingle_sets(texts.hint("merge").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), shingle_words), "sets")
+
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     closest = pairs.groupBy("b").agg(F.max_by("a", F.struct("bands", -F.col("a"))).alias("a"))
     links = written(_confirmed(closest, sets, percent), "links")
-    grouped = connected_components(links)
-    of = lambda end: grouped.select(F.col("vertex").alias(end), F.col("component").alias(f"{end}_in"))
-    apart = (
-        pairs.join(closest, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
-        .where("coalesce(a_in, a) <> coalesce(b_in, b)").select("a", "b")
-    )
-    more = written(_confirmed(apart, sets, percent), "links")
-    components = connected_components(links.unionByName(more)) if more.take(1) else grouped
+    components = connected_components(links)
+
+    # buckets that still hold several groups
+    grouped = written(in_buckets.hint("merge").join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "grouped-buckets")
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    unsettled = grouped.hint("merge").join(mixed, "key", "left_semi").hint("merge").join(sketched.select("doc_id", "signature"), "doc_id")
+    by_bucket = unsettled.repartition("key").sortWithinPartitions("key", "doc_id").select("key", "doc_id", "component", "signature")
+    ties = written(by_bucket.mapInArrow(lambda rows: _clusters_in_bucket(rows, least_equal), "a bigint, b bigint").distinct(), "ties")
+    if ties.take(1):
+        clusters = connected_components(ties).select(F.col("vertex").alias("doc_id"), F.col("component").alias("cluster"))
+        members = clusters.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        without_set = written(clusters.select("doc_id").join(sets, "doc_id", "left_anti"), "without-set")
+        if without_set.take(1):
+            sets = sets.unionByName(sets_of(without_set))
+        compared = _blocks(members).hint("merge").join(sets, "doc_id").select("task", "component", "shingles")
+        more = written(compared.groupBy("task").applyInArrow(lambda rows: _linked_groups(rows, percent), "a bigint, b bigint"), "links")
+        if more.take(1):
+            components = connected_components(links.unionByName(more))
 
     member = usable.select("doc_id", "digest").join(same, "digest").join(components, F.col("rep") == F.col("vertex"), "left")
     found = member.select("doc_id", F.coalesce("component", "rep").alias("component_id")).distinct()

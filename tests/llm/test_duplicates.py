@@ -33,6 +33,16 @@ def test_near_duplicates_equal_brute_force(documents, texts, n):
     assert {tuple(r) for r in near_duplicates(documents, n).collect()} == groups(texts, n)
 
 
+def test_one_link_between_two_large_families(spark):
+    # made-up words; of all pairs across the families, only the last two documents are alike enough
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    last = [words("all", 160) + words(name, 19) for name in ("left", "right")]
+    rows = [own + words(f"{own[-1]}-{k}-", 3) for own in last for k in range(150)] + last
+    texts = [(k, " ".join(row)) for k, row in enumerate(rows)]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string"), shingle_words=1)
+    assert {tuple(r) for r in found.collect()} == groups(texts, 1) and found.where("kept").count() == 1
+
+
 def test_near_duplicates_of_odd_tables(documents, no_documents):
     assert near_duplicates(no_documents).count() == 0
     some = documents.where("doc_id < 5")
