@@ -4,7 +4,8 @@ The test items form an inverted index with BM25 weights, scaled so that a passag
 holding all words of an item scores 1 on it. Every passage of every document is a
 query. Words that few items have are looked up for all passages at once; a passage
 whose rare words, with all common words granted, could not reach the threshold on
-any item is done. The others are searched with block-max WAND, and what it retrieves
+any item is done, unless it holds one of the words sought for items that common words
+alone could make match. The others are searched with block-max WAND, and what it retrieves
 is confirmed by the runs of five words of both the item's question and its answer.
 """
 
@@ -40,6 +41,7 @@ class ItemIndex:
     items: np.ndarray
     weights: np.ndarray
     rare: np.ndarray  # terms to look up for every passage
+    sought: np.ndarray  # common terms whose passages are all searched
     common_share: np.ndarray  # what an item's other terms can add
     passage: int  # words of a passage, twice those of the longest item
     ids: list[int]
@@ -47,8 +49,11 @@ class ItemIndex:
     answer: list[np.ndarray]
 
 
-def build_index(items: list[tuple[int, str]]) -> ItemIndex:
-    """``items`` are (item_id, text); the last sentence or line of a text, of five words at least, is its answer."""
+def build_index(items: list[tuple[int, str]], threshold: float = 0.6) -> ItemIndex:
+    """``items`` are (item_id, text); the last sentence or line of a text, of five words at least, is its answer.
+
+    Passages are to score ``threshold``: an item's terms that are neither rare nor sought stay below it.
+    """
     texts = [text or "" for _, text in items]
     words = split_words(pc.utf8_lower(pa.array(texts, pa.string())))
     lengths = np.diff(words.first)
@@ -59,7 +64,15 @@ def build_index(items: list[tuple[int, str]]) -> ItemIndex:
     weights = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[of] / max(lengths.mean(), 1)))
     weights /= np.bincount(of, weights, len(items))[of]
     rare = df <= max(2, len(items) // 20)
-    common = np.bincount(of, weights * ~np.repeat(rare, df), len(items))
+    # per item from the most frequent common term on: from where their sum reaches the threshold, terms are sought
+    term = np.repeat(np.arange(len(terms)), df)
+    posting = np.flatnonzero(~rare[term])
+    posting = posting[np.lexsort((term[posting], -df[term[posting]], of[posting]))]
+    sums = np.concatenate([[0.0], np.cumsum(weights[posting])])
+    reached = sums[1:] - sums[np.searchsorted(of[posting], of[posting])] >= threshold - 1e-6
+    sought = np.zeros(len(terms), bool)
+    sought[term[posting[reached]]] = True
+    common = np.bincount(of, weights * ~(rare | sought)[term], len(items))
     question, answer = [], []
     for k, text in enumerate(texts):
         own = Words(words.hashes[words.first[k] : words.first[k + 1]], np.array([0, lengths[k]]))
@@ -68,7 +81,7 @@ def build_index(items: list[tuple[int, str]]) -> ItemIndex:
         asked = min(max(len(" ".join(sentences[:-1]).split()), 1), lengths[k] - RUN)
         question.append(runs[: max(asked - RUN + 1, 1)])
         answer.append(runs[min(max(asked - RUN + 1, 0), max(len(runs) - 1, 0)) :])
-    return ItemIndex(terms, np.append(first, len(of)), of, weights, rare, common, 2 * max(64, int(lengths.max())), [i for i, _ in items], question, answer)
+    return ItemIndex(terms, np.append(first, len(of)), of, weights, rare, sought, common, 2 * max(64, int(lengths.max())), [i for i, _ in items], question, answer)
 
 
 def search(index: ItemIndex, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
@@ -116,21 +129,28 @@ def _possible(index: ItemIndex, words: Words, threshold: float) -> np.ndarray:
     if not len(words.hashes):
         return np.zeros((0, 2), np.int64)
     term = np.minimum(np.searchsorted(index.terms, words.hashes), len(index.terms) - 1)
-    hit = np.flatnonzero((index.terms[term] == words.hashes) & index.rare[term])
-    text = words.texts()[hit]
-    half = (hit - words.first[text]) // (index.passage // 2)
-    text, passage, term = np.concatenate([text, text]), np.concatenate([half, half - 1]), np.concatenate([term[hit]] * 2)
+    known = index.terms[term] == words.hashes
+
+    def passages(hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text = words.texts()[hit]
+        half = (hit - words.first[text]) // (index.passage // 2)
+        return np.concatenate([text, text]), np.maximum(np.concatenate([half, half - 1]), 0)
+
+    searched = np.unique(np.stack(passages(np.flatnonzero(known & index.sought[term])), axis=1), axis=0)
+    hit = np.flatnonzero(known & index.rare[term])
+    text, passage = passages(hit)
+    term = np.concatenate([term[hit]] * 2)
     times = np.diff(index.first)[term]
     row = np.repeat(np.arange(len(term)), times)
     posting = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times) + index.first[term][row]
-    key = np.stack([text[row], np.maximum(passage[row], 0), index.items[posting]])
+    key = np.stack([text[row], passage[row], index.items[posting]])
     order = np.lexsort(key[::-1])
     key, weight = key[:, order], index.weights[posting][order]
     if not len(order):
-        return np.zeros((0, 2), np.int64)
+        return searched
     new = np.flatnonzero(np.any(np.diff(key, axis=1, prepend=-1) != 0, axis=0))
     reached = np.add.reduceat(weight, new) + index.common_share[key[2][new]] >= threshold - 1e-9
-    return np.unique(key[:2, new[reached]].T, axis=0)
+    return np.unique(np.concatenate([searched, key[:2, new[reached]].T]), axis=0)
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, least_shared: float = 0.8) -> DataFrame:
@@ -184,6 +204,6 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.6, leas
         block = [tuple(r) for r in usable.where(F.pmod(F.xxhash64("item_id"), F.lit(indexes)) == k).orderBy("item_id", "text").collect()]
         if block:
             # sent as plain values, since executors need no copy of this package
-            own = texts.mapInArrow(searched(spark.sparkContext.broadcast(vars(build_index(block)))), schema)
+            own = texts.mapInArrow(searched(spark.sparkContext.broadcast(vars(build_index(block, threshold)))), schema)
             found = own if found is None else found.unionByName(own)
     return found if found is not None else spark.createDataFrame([], schema)

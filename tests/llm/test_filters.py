@@ -148,6 +148,17 @@ def test_benchmark_items_in_capitals(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 3)]
 
 
+def test_benchmark_items_of_common_words_only(spark):
+    rng = random.Random(8)
+    words = "what is the sum of two and three plus four minus five".split()  # made-up questions of the same few words
+    items = [(k, " ".join(rng.sample(words, 11))) for k in range(60)]
+    docs = spark.createDataFrame([(k, f"{'before ' * 99 * k}{item} after") for k, item in items], "doc_id bigint, text string")
+    found = leaked_items(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, _ in items}
+    equal = spark.createDataFrame([(k, items[0][1]) for k in range(3)], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in leaked_items(docs, equal).collect()} == {(0, k) for k in range(3)}
+
+
 def test_benchmark_of_odd_tables(spark, documents, no_documents):
     items = spark.createDataFrame([(1, "five words are in here")], "item_id bigint, text string")
     assert leaked_items(no_documents, items).count() == 0
