@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.llm.decontamination import leaked_items
+from docloom.llm.lexical_search import rank_documents
 from docloom.llm.license_scan import find_licenses
 from docloom.llm.lm_scoring import score_documents
 from docloom.llm.near_dedup import near_duplicates
 from docloom.llm.packing import pack_documents
 from docloom.llm.quality_rules import judge_quality
 from docloom.llm.quality_sampling import sample_by_importance
+from docloom.llm.spelling import count_words, group_spellings
 from docloom.llm.suffix_dedup import remove_repeats
 from docloom.llm.token_files import read_documents, write_documents
 from docloom.llm.url_filter import judge_urls
+from docloom.llm.warc import archive_pages, read_archives
 from docloom.sources.parquet import read_table
 
 #: (host, path, verdict): which parts of the web are taken or left.
@@ -79,3 +82,19 @@ def judged_pages(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in the documents, with their family."""
     return find_licenses(read_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Web pages written to archives that store equal payloads once, as the records read back from them."""
+    records = read_archives(archive_pages(read_table(spark, root, "pages")), payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), top=20)
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The documents' words, each with the frequent form that it is a variant of."""
+    return group_spellings(count_words(read_table(spark, root, "documents"), shortest=7, least=2), times=10)
