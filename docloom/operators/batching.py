@@ -10,14 +10,13 @@ shards.
 The byte rule resets at every cut, so it is not ``floor(running_sum / limit)``:
 sizes 6,6,6,6,6,6 under a limit of 10 give batches 0,0,1,1,2,2.
 
-Distribution: a shard is the unit of order, like one writer task. The table is
-hash-partitioned on the shard, sorted within partitions, and each partition is
-scanned once by :func:`cut_stream` over Arrow batches. The scan is vectorised:
-one ``searchsorted`` per batch finds where the byte limit is reached, so Python
-runs once per bulk request, not once per row. Only the columns the cut needs
-are shuffled for :func:`assign_batches`. Pick the shard count so that shards
-grow with the data (tens of shards per executor); a shard is processed by one
-task, in order, as in any ordered bulk load.
+Distribution: a shard is the unit of order, like one writer, but not of work. Large
+shards are split into ranges that begin where a batch begins
+(:mod:`docloom.operators.ranges`), so any number of tasks can cut one shard. Each
+range is scanned once by :func:`cut_stream` over Arrow batches. The scan is
+vectorised: one ``searchsorted`` per batch finds where the byte limit is reached, so
+Python runs once per bulk request, not once per row. Only the columns the cut needs
+are shuffled for :func:`assign_batches`.
 
 The count-only rule is plain SQL: ``(row_number() - 1) div max_docs`` over a
 window per shard (:func:`assign_count_batches`).
@@ -35,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.functions.documents import bulk_entry
+from docloom.operators.ranges import dealt_in_order
 
 DEFAULT_MAX_DOCS = 1000
 DEFAULT_MAX_BYTES = 5242880
@@ -97,40 +97,30 @@ def cut_sizes(sizes: Sequence[int], max_docs: int, max_bytes: int | None = None)
     return cut(np.asarray(sizes, dtype=np.int64), max_docs, max_bytes, CutState()).tolist()
 
 
-def _segments(shards: np.ndarray) -> list[tuple[int, int]]:
-    """(start, stop) of each run of equal shard values."""
-    if len(shards) == 0:
-        return []
-    change = np.flatnonzero(shards[1:] != shards[:-1]) + 1
-    starts = np.concatenate(([0], change))
-    stops = np.concatenate((change, [len(shards)]))
-    return list(zip(starts.tolist(), stops.tolist()))
+def cut_stream(batches: Iterator[pa.RecordBatch], max_docs: int, max_bytes: int | None) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batch numbers for a partition sorted by shard, range and document order.
 
-
-def cut_stream(
-    batches: Iterator[pa.RecordBatch], shard: str, size: str, max_docs: int, max_bytes: int | None
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batch numbers for a partition sorted by shard, then by document order."""
-    state = CutState()
-    current = None
+    ``_home`` and ``_first`` give the range and the number of its first batch; without
+    them a shard is one range.
+    """
+    state, current = CutState(), None
     for rb in batches:
         if rb.num_rows == 0:
             continue
-        shards = rb.column(shard).to_numpy(zero_copy_only=False)
-        sizes = rb.column(size).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+        ranged = "_home" in rb.schema.names
+        places = [rb.column(c).to_numpy(zero_copy_only=False) for c in (("shard", "_home") if ranged else ("shard",))]
+        sizes = rb.column("_size").to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
         numbers = np.empty(rb.num_rows, dtype=np.int64)
-        for start, stop in _segments(shards):
-            if shards[start] != current:
-                current = shards[start]
-                state = CutState()
+        edges = np.flatnonzero(np.any([p[1:] != p[:-1] for p in places], axis=0)) + 1
+        for start, stop in zip([0, *edges.tolist()], [*edges.tolist(), rb.num_rows], strict=True):
+            place = tuple(p[start] for p in places)
+            if place != current:
+                current = place
+                state = CutState(rb.column("_first")[start].as_py() if ranged else 0)
             numbers[start:stop] = cut(sizes[start:stop], max_docs, max_bytes, state)
         yield rb, numbers
 
 
-def _partition_sorted(df: DataFrame, shard: str, order: Sequence[str | Column]) -> DataFrame:
-    return df.repartition(F.col(shard)).sortWithinPartitions(F.col(shard), *order)
-
-
 def assign_batches(
     docs: DataFrame,
     shard: Column | str,
@@ -156,7 +146,7 @@ def assign_batches(
         *[c.alias(n) for c, n in zip(order_cols, order_names)],
         F.col(size_col).cast("bigint").alias("_size"),
     )
-    ordered = _partition_sorted(narrow, "shard", [F.col(n) for n in order_names])
+    ordered = dealt_in_order(narrow, order_names, max_docs, max_bytes)
     key_fields = [narrow.schema[k] for k in keys]
     out_schema = (
         ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
@@ -166,7 +156,7 @@ def assign_batches(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rb, numbers in cut_stream(batches, "shard", "_size", max_docs, max_bytes):
+        for rb, numbers in cut_stream(batches, max_docs, max_bytes):
             cols = [rb.column(k) for k in keys] + [rb.column("shard"), pa.array(numbers, pa.int64())]
             names = [*keys, "shard", "batch_no"]
             if with_size:
@@ -259,7 +249,7 @@ def bulk_bodies(
     :func:`docloom.functions.documents.to_documents`). The body of a request is
     ``action \\n doc \\n`` per document in order. Entries are built in the JVM
     and arrive in one Arrow buffer, so a body is a zero-copy slice of it; one
-    shuffle (on the shard) and one ordered pass produce every body.
+    shuffle of the entries and one ordered pass produce every body.
     ``with_body`` adds the body text (for file export); ``with_md5`` off
     leaves ``body_md5`` null and skips hashing.
 
@@ -280,7 +270,7 @@ def bulk_bodies(
         bulk_entry(F.col("action"), F.col("doc")).alias("_entry"),
     )
     if shard is not None:
-        ordered = _partition_sorted(narrow, "shard", [F.col(n) for n in order_names])
+        ordered = dealt_in_order(narrow, order_names, max_docs, max_bytes)
     else:
         ordered = narrow.sortWithinPartitions(*order_names) if order_names else narrow
     schema = BODY_SCHEMA + (", body string" if with_body else "")
@@ -301,7 +291,7 @@ def bulk_bodies(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_body: _OpenBody | None = None
-        for rb, numbers in cut_stream(batches, "shard", "_size", max_docs, max_bytes):
+        for rb, numbers in cut_stream(batches, max_docs, max_bytes):
             shards = rb.column("shard").to_numpy(zero_copy_only=False)
             sizes = rb.column("_size").to_numpy(zero_copy_only=False)
             offsets, data = string_slices(rb.column("_entry"))
