@@ -22,7 +22,7 @@ from docloom.operators.readback import compare, floor_to_millis, status_counts,
 from docloom.plans.purchases import DOCUMENT_COLUMNS, purchase_documents, purchase_records
 from docloom.plans.tables import ORDER_COLUMNS, orders_documents
 from docloom.sources import inbound
-from docloom.sources.bulk_files import read_bulk_files, replay, write_bulk_files
+from docloom.sources.bulk_files import read_bulk_files, read_spool, replay, write_bulk_files
 from docloom.sources.generations import current_generation, ensure_database, generation_properties, keyed_load, publish
 from docloom.sources.parquet import read_table
 from docloom.sources.search_sink import generation_for, load
@@ -39,7 +39,7 @@ DEFAULT_AT = dt.datetime(2026, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
 def spooled_load(df: DataFrame, index: str, id: str | None, folder: str, **options) -> tuple[DataFrame, dict]:
     """Loads ``df`` through the spool transport; returns the index content and the load report."""
     report = load(df, index=index, id=id, transport="spool", spool_path=folder, **options)
-    content = replay(read_bulk_files(df.sparkSession, f"{folder}/{index}"))
+    content = replay(read_spool(df.sparkSession, folder, index))
     return content, report
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docloom.plans.purchases import DOCUMENT_COLUMNS
+from docloom.sources.bulk_files import read_spool, replay
 from docloom.streaming import loads as S
 from docloom.workdir import run_folder
 
@@ -24,8 +25,9 @@ def streaming_keyed_load(spark: SparkSession, root: str) -> DataFrame:
     """Purchase records loaded continuously keyed by record id; the content after the last batch."""
     folder = run_folder(spark, "streaming_keyed_load")
     stream = _stream(spark, root, "purchase_records")
-    S.keyed_stream_load(stream, f"{folder}/index", f"{folder}/checkpoint", "record_id", "row_seq", DOCUMENT_COLUMNS)
-    return S.keyed_stream_content(spark, f"{folder}/index")
+    target = {"transport": "spool", "spool_path": f"{folder}/index"}
+    S.keyed_stream_load(stream, "purchases", f"{folder}/checkpoint", "record_id", "row_seq", DOCUMENT_COLUMNS, **target)
+    return replay(read_spool(spark, f"{folder}/index", "purchases")).select("doc_id", "source")
 
 
 def streaming_bulk_export(spark: SparkSession, root: str) -> DataFrame:

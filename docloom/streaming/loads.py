@@ -1,13 +1,10 @@
 """Continuous loads with Structured Streaming.
 
 Every job reads its table as a file stream (any number of micro-batches, with
-a checkpoint so a restart resumes where the last committed batch ended) and
-processes each micro-batch with ``foreachBatch``:
+a checkpoint so a restart resumes where the last committed batch ended):
 
-* :func:`keyed_stream_load` reduces each batch to its last row per id and
-  writes the batch's bulk requests; the index content is the replay of all
-  batches in order, so rows of one id in different batches still end with the
-  last one.
+* :func:`keyed_stream_load` sends every row to a search index, keyed by id; a
+  batch counts as done when the index has accepted all of it.
 * :func:`bulk_export_stream` writes every row's bulk pair exactly once.
 * :func:`ingest_rate_stream` keeps hourly arrival counts in streaming state.
 * :func:`item_outcome_stream` keeps, per bulk request, the outcome counts of
@@ -23,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docloom.functions.documents import to_documents
-from docloom.operators.keyed import last_write_per_id
 from docloom.operators.replies import outcome
-from docloom.sources.bulk_files import action_id, read_bulk_files, write_bulk_files
+from docloom.sources.bulk_files import read_bulk_files, write_bulk_files
+from docloom.sources.search_sink import load_stream
 from docloom.streaming.micro_batches import attempt_folder, latest_attempts
 
 log = logging.getLogger("docloom.streaming")
@@ -50,42 +47,18 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
         raise RuntimeError(str(query.exception()))
 
 
-def keyed_stream_load(
-    stream: DataFrame,
-    target: str,
-    checkpoint: str,
-    id_column: str,
-    order_column: str,
-    columns: Sequence[str],
-    shards: int = 16,
-) -> None:
-    """Runs the stream to the end of its input, one bulk-request folder per micro-batch."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = to_documents(batch, id_column, columns, keep=[order_column])
-        reduced = last_write_per_id(docs, "doc_id", [order_column])
-        folder = attempt_folder(target, batch_id)
-        report = write_bulk_files(reduced, folder, F.pmod(F.xxhash64(order_column), F.lit(shards)), [order_column])
-        log.info("micro-batch %d: %d documents sent in %d requests", batch_id, report["rows"], report["files"])
-
-    _run(stream, handle, checkpoint)
-
+def keyed_stream_load(stream: DataFrame, index: str, checkpoint: str, id_column: str, order_column: str, columns: Sequence[str], **options) -> list[int]:
+    """Loads the stream to the end of its input; returns the rows sent in each micro-batch of this run.
 
-def keyed_stream_content(spark: SparkSession, target: str) -> DataFrame:
-    """Index content after replaying every committed batch in order (``doc_id``, ``source``)."""
-    pairs = latest_attempts(read_bulk_files(spark, target), "file")
-    with_id = pairs.withColumn("_id", action_id(F.col("action")))
-    keyed = (
-        with_id.filter(F.col("_id").isNotNull())
-        .groupBy("_id")
-        .agg(F.max_by("doc", F.struct("batch_id", "file", "pos")).alias("source"))
-        .select(F.col("_id").alias("doc_id"), "source")
-    )
-    generated = with_id.filter(F.col("_id").isNull()).select(
-        F.substring(F.sha2(F.concat_ws("#", "file", F.col("pos").cast("string")), 256), 1, 20).alias("doc_id"),
-        F.col("doc").alias("source"),
-    )
-    return keyed.unionByName(generated)
+    Rows go out as they come, with ``order_column`` as their version: the index keeps the
+    latest row of an id even if an older one arrives after it. ``options`` say where to
+    (:func:`docloom.sources.search_sink.load_stream`).
+    """
+    query = load_stream(stream.select(order_column, *columns), index, checkpoint, order_column, id_column, **options)
+    query.awaitTermination()
+    sent = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+    log.info("rows sent per micro-batch: %s", sent)
+    return sent
 
 
 def bulk_export_stream(

@@ -9,10 +9,12 @@ import json
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from docloom.operators.catalog import name_problem
 from docloom.sources import search_sink
-from docloom.sources.search_sink import DEFAULTS, BulkIndexWriter, LoadError, check_options, generation_for, load
+from docloom.sources.bulk_files import read_spool, replay
+from docloom.sources.search_sink import DEFAULTS, BulkIndexWriter, LoadError, check_options, generation_for, load, read_quarantine
 from docloom.sources.transport import basic_auth_header
 
 
@@ -225,9 +227,7 @@ def test_spool_load_end_to_end(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (None, "c")], "record_id long, comment string")
     report = load(df.repartition(3), "purchases", id="record_id", transport="spool", spool_path=str(tmp_path), bulk_actions=1)
     assert report["rows_sent"] == 4 and report["with_id"] == 2 and report["without_id"] == 2
-    from docloom.sources.bulk_files import read_bulk_files, replay
-
-    content = replay(read_bulk_files(spark, str(tmp_path / "purchases"))).collect()
+    content = replay(read_spool(spark, str(tmp_path), "purchases")).collect()
     assert len(content) == 3 and sorted(r.source for r in content if r.generated) == ['{"comment":"c"}'] * 2
 
 
@@ -270,13 +270,9 @@ def test_http_transport_builds_requests(monkeypatch):
     assert hosts <= {"a.example:9200", "b.example:9201"}
     with pytest.raises(ValueError):
         T.HttpTransport({"nodes": ""})
-    with pytest.raises(ValueError):
-        T.SpoolTransport({"spool_path": "hdfs://cluster/spool"})
 
 
 def test_name_rules_agree(spark):
-    from pyspark.sql import functions as F
-
     from docloom.operators.catalog import name_is_valid
 
     names = ["purchases", "a" * 255, "a" * 256, "a" * 239, "a" * 240, "é" * 127, "é" * 128, "", ".", "..", "...",
@@ -310,3 +306,113 @@ def test_broken_replies_are_retried_with_ids(monkeypatch):
     assert client.send("GET", "/")[0] == 200 and client.transport.calls == 3
     with pytest.raises(http.client.HTTPException):
         search_sink.Client(Broken(), DEFAULTS, has_id=False).send("GET", "/")
+
+
+def flaky_spool(folder: str, refuse):
+    """A spool that answers as ``refuse(body)`` says, if it says anything. Made here, so that it travels to the tasks."""
+    from docloom.sources.transport import SpoolTransport
+
+    class Flaky(SpoolTransport):
+        def request(self, method, path, body=None, content_type="application/json"):
+            reply = refuse(body) if method == "POST" else None
+            return reply or super().request(method, path, body, content_type)
+
+    return lambda options: Flaky({**options, "spool_path": folder})
+
+
+def test_a_task_that_runs_again_leaves_each_row_once(spark, tmp_path, monkeypatch):
+    folder, marker = str(tmp_path / "spool"), str(tmp_path / "failed")
+
+    def fail_once(body):
+        import os
+
+        if b'"n":7}' in body and not os.path.exists(marker):
+            open(marker, "w").close()
+            raise RuntimeError("made up for the test: the task is lost after it has sent requests")
+
+    monkeypatch.setattr(search_sink, "make_transport", flaky_spool(folder, fail_once))
+    rows = spark.range(20, numPartitions=2).selectExpr("id as n")
+    # a local session gives up at the first failure, so the whole job runs again, as the task would on a cluster
+    options = {"transport": "spool", "spool_path": folder, "bulk_actions": 1}
+    with pytest.raises(Exception, match="made up for the test"):
+        load(rows, "numbers", **options)
+    load(rows, "numbers", **options)
+    assert len(list((tmp_path / "spool").rglob("*.ndjson"))) > 20
+    assert sorted(json.loads(r.source)["n"] for r in replay(read_spool(spark, folder, "numbers")).collect()) == list(range(20))
+
+
+def test_a_refused_micro_batch_is_sent_again(spark, tmp_path, monkeypatch):
+    from docloom.streaming.loads import keyed_stream_load, read_stream
+
+    folder, marker = str(tmp_path / "spool"), str(tmp_path / "open")
+
+    def closed(body):
+        import os
+
+        if b'"n":15' in body and not os.path.exists(marker):
+            return 200, b'{"errors":true,"items":[{"index":{"status":400,"error":{"type":"made_up"}}}]}'
+
+    monkeypatch.setattr(search_sink, "make_transport", flaky_spool(folder, closed))
+    source = str(tmp_path / "rows")
+    for start in (0, 10):
+        spark.range(start, start + 10, numPartitions=1).selectExpr("id as seq", "nullif(id % 5, 4) as k", "id as n").write.mode("append").parquet(source)
+    run = lambda: keyed_stream_load(read_stream(spark, source, 1), "numbers", str(tmp_path / "ckpt"), "k", "seq", ["k", "n"], transport="spool", spool_path=folder)
+    with pytest.raises(Exception, match="made_up"):
+        run()
+    open(marker, "w").close()
+    assert run() == [10] and run() == []
+    content = [(r.doc_id, json.loads(r.source)["n"]) for r in replay(read_spool(spark, folder, "numbers")).collect()]
+    assert sorted(content) == [("0", 15), ("1", 16), ("2", 17), ("3", 18), *((f"row-{n}", n) for n in (14, 19)), ("row-4", 4), ("row-9", 9)]
+
+
+def test_versions_settle_conflicts(transport):
+    conflict = {"errors": True, "items": [{"index": {"status": 409, "error": {"type": "version_conflict_engine_exception"}}}]}
+    entry = '{"index":{"_id":"1","version":3,"version_type":"external_gte"}}\n{}\n'
+    rows = lambda text: iter([pa.RecordBatch.from_pydict({"entry": [text], "doc_bytes": [2]})])
+    transport(ScriptedTransport(replies={("POST", "/purchases/_bulk"): [(200, conflict), (200, conflict)]}))
+    assert BulkIndexWriter(_options(), overwrite=False).write(rows(entry)).rejected == 0
+    with pytest.raises(LoadError, match="version_conflict"):
+        BulkIndexWriter(_options(), overwrite=False).write(rows('{"index":{"_id":"1"}}\n{}\n'))
+
+
+def test_rejected_items_are_kept_and_fail_the_load(spark, tmp_path, monkeypatch):
+    def refuse(body):
+        """Items whose number ends in 3 do not fit; a request with 13 alone is refused whole."""
+        docs = [json.loads(line)["n"] for line in body.splitlines()[1::2]]
+        if docs == [13]:
+            return 413, b"<html>too large</html>"
+        if any(n % 10 == 3 for n in docs):
+            error = {"type": "mapper_parsing_exception", "reason": "made up for the test"}
+            items = [{"index": {"status": 400, "error": error} if n % 10 == 3 else {"status": 201}} for n in docs]
+            return 200, json.dumps({"errors": True, "items": items}).encode()
+
+    spool, kept = str(tmp_path / "spool"), str(tmp_path / "kept")
+    monkeypatch.setattr(search_sink, "make_transport", flaky_spool(spool, refuse))
+    monkeypatch.setattr(search_sink, "QUARANTINE_ROWS", 2)
+    options = {"transport": "spool", "spool_path": spool, "quarantine_path": kept, "bulk_actions": 40}
+    with pytest.raises(Exception, match="5 items rejected, 36 accepted"):
+        load(spark.range(41, numPartitions=1).selectExpr("if(id = 40, 13, id) as n"), "numbers", id="n", **options)
+    found = read_quarantine(spark, kept).collect()
+    assert sorted((r.doc_id, r.status) for r in found) == [("13", 400), ("13", 413), ("23", 400), ("3", 400), ("33", 400)]
+    rows = {r.doc_id: r for r in found}
+    assert (rows["3"].status, rows["3"].error_type, rows["3"].doc, rows["3"].scope) == (400, "mapper_parsing_exception", '{"n":3}', "item")
+
+
+def test_one_load_fills_many_indices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search_sink, "OPEN_BYTES", 3000)
+    rows = spark.range(3000, numPartitions=4).selectExpr("id as n", "concat('month_', id % 7) as target", "repeat('x', 20) as pad")
+    spool = {"transport": "spool", "spool_path": str(tmp_path)}
+    report = load(rows, "months", id="n", index_column="target", bulk_actions=100, **spool)
+    assert report["per_index"] == {f"month_{k}": len(range(k, 3000, 7)) for k in range(7)}
+    for k in range(7):
+        pairs = read_spool(spark, str(tmp_path), f"month_{k}")
+        assert pairs.groupBy("file").count().agg(F.max("count")).first()[0] <= 100
+        docs = [json.loads(r.doc) for r in pairs.collect()]
+        assert sorted(d["n"] for d in docs) == list(range(k, 3000, 7)) and set(docs[0]) == {"n", "pad"}
+    with pytest.raises(ValueError, match="invalid index names"):
+        load(rows.withColumn("target", F.lit("Month")), "months", index_column="target", **spool)
+
+
+def test_entries_of_requests():
+    body = b'{"delete":{"_id":"1"}}\n{"index":{}}\n{"delete":1}\n{"index":{"_id":"2"}}\n{}\n'
+    assert b"".join(search_sink.entries_of(body)) == body and len(search_sink.entries_of(body)) == 3
