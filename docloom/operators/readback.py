@@ -89,3 +89,25 @@ def compare(expected: DataFrame, loaded: DataFrame, key: str, fields: Sequence[s
 
 def status_counts(compared: DataFrame) -> DataFrame:
     return compared.groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+
+
+def differing(expected: DataFrame, loaded: DataFrame, key: str, fields: Sequence[str], per_digest: int = 16) -> tuple[DataFrame, DataFrame]:
+    """Both sides without the keys that a digest shows to be equal; what is left goes to :func:`compare`.
+
+    Keys are dealt into buckets of about ``per_digest``. Each side sums the hashes of its
+    rows per bucket, so only digests are exchanged, and rows of buckets with equal digests
+    need not be compared. Worth it when few keys differ.
+    """
+    n = max(1, max(expected.count(), loaded.count()) // per_digest)
+
+    def dealt(side: DataFrame) -> DataFrame:
+        return side.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(n)))
+
+    def digests(side: DataFrame, name: str) -> DataFrame:
+        # a hash passes over nulls, so their places are hashed as well
+        row = F.xxhash64(key, *fields, *[F.isnull(f) for f in fields])
+        return dealt(side).groupBy("_bucket").agg(F.struct(F.bit_xor(row), F.bit_xor(F.xxhash64(row, F.lit(1))), F.count("*")).alias(name))
+
+    both = digests(expected, "_e").join(digests(loaded, "_l"), "_bucket", "full_outer")
+    open_buckets = both.where(~F.col("_e").eqNullSafe(F.col("_l"))).select("_bucket")
+    return tuple(dealt(side).join(open_buckets, "_bucket", "left_semi").drop("_bucket") for side in (expected, loaded))

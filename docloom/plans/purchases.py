@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.functions.documents import action_line, document, id_text, timestamp_text, to_documents
-from docloom.functions.json_text import embedded_json, json_in_array, json_problem_rows, json_text_is_valid
+from docloom.functions.json_text import (
+    TOO_LARGE,
+    embedded_json,
+    json_in_array,
+    json_problem_rows,
+    json_text_is_valid,
+    json_text_problem,
+)
 from docloom.operators.batching import assign_batches, assign_count_batches, bulk_bodies
 from docloom.sources.parquet import read_table
 
@@ -63,15 +70,22 @@ def document_actions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def encode_nested(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``doc``: ``attrs`` embedded as JSON, ``tags`` as an array, ``ship_to`` as an object; null if ``attrs`` cannot be embedded."""
+    parsed = rows.withColumn("_attrs", json_in_array(F.col("attrs"))).withColumn("_ok", json_text_is_valid(F.col("attrs"), F.col("_attrs")))
+    doc = document(parsed, DOCUMENT_COLUMNS + NESTED_COLUMNS, values={"attrs": embedded_json(F.when(F.col("_ok"), F.col("_attrs")))})
+    # valid text beyond the limits of the JVM's parser goes in as it is
+    large = json_text_problem(F.when(~F.col("_ok"), F.col("attrs"))) == TOO_LARGE
+    spliced = F.concat(F.substring(doc, F.lit(1), F.length(doc) - 1), F.when(F.length(doc) > 2, ",").otherwise(""), F.lit('"attrs":'), F.translate("attrs", "\n\r", "  "), F.lit("}"))
+    return parsed.withColumn("doc", F.when(F.coalesce("_ok", F.lit(True)), doc).when(large, spliced)).drop("_attrs", "_ok")
+
+
 def nested_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents with ``attrs`` embedded as JSON, ``tags`` as an array, ``ship_to`` as an object.
 
     Records whose ``attrs`` is not embeddable are left out; :func:`invalid_json_attrs` lists them.
     """
-    rows = purchase_records(spark, root).withColumn("_attrs", json_in_array(F.col("attrs")))
-    valid = rows.filter(F.coalesce(json_text_is_valid(F.col("attrs"), F.col("_attrs")), F.lit(True)))
-    nested = {"attrs": embedded_json(F.col("_attrs"))}
-    return valid.select("row_seq", document(valid, DOCUMENT_COLUMNS + NESTED_COLUMNS, values=nested).alias("doc"))
+    return encode_nested(purchase_records(spark, root)).where("doc is not null").select("row_seq", "doc")
 
 
 def invalid_json_attrs(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,8 @@ def readback_typed_rows(spark: SparkSession, root: str) -> DataFrame:
     return typed_documents(docs, "source", READBACK_FIELDS, keep=["index_name", "doc_id"])
 
 
-def _expected(spark: SparkSession, root: str) -> DataFrame:
+def expected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """What the index should hold: the last record per id, as typed fields."""
     rows = read_table(spark, root, "purchase_records").select("row_seq", *PURCHASE_FIELDS)
     last = latest_per_key(rows, "record_id", ["row_seq"])
     return last.select(
@@ -46,7 +47,8 @@ def _expected(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _live(spark: SparkSession, root: str, index: str) -> DataFrame:
+def live_documents(spark: SparkSession, root: str, index: str) -> DataFrame:
+    """The documents of ``index``; ``_keyed`` tells those loaded with an id."""
     docs = index_documents(spark, root).filter(F.col("index_name") == index)
     v = F.try_parse_json(F.col("source"))
     return docs.withColumn("_keyed", tj.field(v, "record_id").isNotNull())
@@ -55,16 +57,16 @@ def _live(spark: SparkSession, root: str, index: str) -> DataFrame:
 def readback_reconciliation(spark: SparkSession, root: str, index: str = LIVE_INDEX) -> DataFrame:
     """Every id classified as same, changed (with the fields), missing or extra."""
     loaded = typed_documents(
-        _live(spark, root, index).filter("_keyed"), "source", PURCHASE_FIELDS, keep=["doc_id"]
+        live_documents(spark, root, index).filter("_keyed"), "source", PURCHASE_FIELDS, keep=["doc_id"]
     )
-    return compare(_expected(spark, root), loaded, "doc_id", list(PURCHASE_FIELDS))
+    return compare(expected_rows(spark, root), loaded, "doc_id", list(PURCHASE_FIELDS))
 
 
 def reconciliation_summary(spark: SparkSession, root: str, index: str = LIVE_INDEX) -> DataFrame:
     """Counts per status, plus unkeyed documents and input rows without id."""
     counts = status_counts(readback_reconciliation(spark, root, index))
     unkeyed = (
-        _live(spark, root, index)
+        live_documents(spark, root, index)
         .filter(~F.col("_keyed"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
         .select(F.lit("unkeyed").alias("status"), "n")

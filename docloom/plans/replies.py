@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.operators import replies as R
 from docloom.sources.parquet import read_table
+from docloom.workdir import run_folder
+
+log = logging.getLogger("docloom.loads")
 
 
 def bulk_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -24,9 +29,30 @@ def resend_items(spark: SparkSession, root: str) -> DataFrame:
     return R.resend_list(bulk_replies(spark, root))
 
 
+class RejectedItems(RuntimeError):
+    """A load had items rejected for good; they are in the Parquet table ``path``."""
+
+    def __init__(self, count: int, path: str):
+        super().__init__(f"{count} items or requests were rejected for good; see {path}")
+        self.path = path
+
+
+def settle_replies(replies: DataFrame, path: str) -> None:
+    """Ends loads by their server replies: what was rejected for good is written to ``path``, and then the loads fail."""
+    spark = replies.sparkSession
+    R.rejected_list(replies).write.parquet(path)
+    if count := spark.read.parquet(path).count():
+        raise RejectedItems(count, path)
+
+
 def rejected_items_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Items and requests the server rejected for good, with its error type and reason."""
-    return R.rejected_list(bulk_replies(spark, root))
+    """Items and requests the server rejected for good, with its error type and reason, from the quarantine table."""
+    path = run_folder(spark, "rejected_items")
+    try:
+        settle_replies(bulk_replies(spark, root), path)
+    except RejectedItems as failure:
+        log.error("%s", failure)
+    return spark.read.parquet(path)
 
 
 def task_report_total(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.functions import typed_json as tj
-from docloom.functions.json_text import json_text_is_valid, without_repeated_keys
+from docloom.functions.json_text import json_text_is_valid, known_keys
 
 CSV_COLUMNS = ["id", "account", "time", "purchase", "flg", "score", "comment"]
 BYTE_ORDER_MARK = "\ufeff"
@@ -119,11 +119,11 @@ def parse_jsonl(lines: DataFrame) -> DataFrame:
     raw = distinct_lines(lines, ".jsonl")
     text = F.regexp_replace(_strip_cr(F.col("line")), r"^[ \t\n\r]+|[ \t\n\r]+\z", "")
     data = raw.withColumn("_text", text).filter(F.col("_text") != "")
-    # the parser refuses repeated keys; in these files the last one counts, so such lines are written anew
+    # the parser refuses repeated keys, deep nesting and very long numbers; such lines are written anew with what is read from them
     checked = data.withColumn("_ok", json_text_is_valid(F.col("_text")))
-    mended = without_repeated_keys(F.when(~F.col("_ok"), F.col("_text")))
-    checked = checked.withColumn("_text", F.when(F.col("_ok"), F.col("_text")).otherwise(mended)).withColumn("_ok", F.col("_text").isNotNull())
-    parsed = checked.withColumn("_v", F.try_parse_json(F.col("_text")))
+    mended = known_keys(F.when(~F.col("_ok"), F.col("_text")), CSV_COLUMNS)
+    checked = checked.withColumn("_text", F.when(F.col("_ok"), F.col("_text")).otherwise(mended))
+    parsed = checked.withColumn("_v", F.try_parse_json(F.col("_text"))).withColumn("_ok", F.col("_v").isNotNull())
     pv = F.col("_v")
     subs = {name: tj.field(pv, name) for name in CSV_COLUMNS}
 

@@ -222,3 +222,15 @@ def test_fault_counts_add_up_to_the_quarantines(spark, sf001):
     assert sum(r.n_lines for r in summary) == plans.csv_quarantine(spark, sf001).count() + plans.jsonl_quarantine(spark, sf001).count()
     assert {r.reason for r in summary} <= {"quotes", "field_count", "value", "malformed", "not_object"}
     assert all(r.n_lines <= r.data_lines for r in summary)
+
+
+def test_odd_json_lines_keep_their_values(spark):
+    """Valid lines that the JVM's parser refuses: repeated keys, halves of surrogate pairs, deep nesting, long numbers."""
+    deep, long = "[" * 1100 + "]" * 1100, "7" * 1200
+    lines = ['{"id":1,"x":1,"x":"\\ud800"}', f'{{"id":2,"x":{deep}}}', f'{{"id":3,"x":{long}}}', '{"id":0,"id":4,"comment":"é"}',
+             f'{{"id":5,"comment":{deep}}}', f"[{long}]", '{"id":7,"x":', f'{{"id":{long}}}', '{"id":8,"y":{"id":9},"id":8}']
+    rows = spark.createDataFrame([("inbound/a.jsonl", k, line) for k, line in enumerate(lines)], "file_name string, line_no long, line string")
+    parsed = {r.line_no: r for r in inbound.parse_jsonl(rows).collect()}
+    assert {k: r.id for k, r in parsed.items() if r.valid} == {0: 1, 1: 2, 2: 3, 3: 4, 8: 8}
+    assert parsed[3].comment == "é"
+    assert {k: r.reason for k, r in parsed.items() if not r.valid and k != 7} == {4: "comment is not a string", 5: "not a JSON object", 6: "not one valid JSON value"}

@@ -69,3 +69,19 @@ def test_events_props_nested_embeds_objects(spark, sf001):
 
     docs = tables.events_props_nested(spark, sf001).collect()
     assert docs and all(not isinstance(json.loads(r.doc).get("props", {}), str) for r in docs)
+
+
+def test_large_values_are_valid(spark):
+    """Nesting and numbers beyond the JVM parser's limits are embedded as they are."""
+    from docloom.functions.json_text import json_problem_rows
+    from docloom.plans.purchases import DOCUMENT_COLUMNS, NESTED_COLUMNS, encode_nested
+
+    deep, long = "[" * 1100 + "]" * 1100, '{"n": ' + "7" * 1200 + "\n}"
+    texts = [deep, long, '{"a":1', '{"a":1,"a":2}', None, '"x"']
+    kinds = {"record_id": "long", "account": "long", "time": "timestamp", "purchase": "timestamp", "flg": "boolean", "score": "double", "comment": "string", "tags": "array<string>", "ship_to": "struct<city:string>"}
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k long, attrs string")
+    rows = rows.select("k", "attrs", *[F.lit(None).cast(kinds[c]).alias(c) for c in (*DOCUMENT_COLUMNS, *NESTED_COLUMNS) if c != "attrs"])
+    assert sorted((r.k, r.reason) for r in json_problem_rows(rows, "attrs").collect()) == [(2, "malformed"), (3, "duplicate_key")]
+    docs = {r.k: r.doc for r in encode_nested(rows.withColumn("record_id", F.col("k"))).collect()}
+    assert docs[2] is docs[3] is None and docs[4] == '{"record_id":4}' and docs[5] == '{"record_id":5,"attrs":"x"}'
+    assert docs[0] == f'{{"record_id":0,"attrs":{deep}}}' and "\n" not in docs[1] and docs[1].endswith("7 }}")
