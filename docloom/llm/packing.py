@@ -1,16 +1,18 @@
 """Best-fit packing of documents into fixed-length training sequences.
 
-Packing is hierarchical. Every input partition packs its own pieces best-fit,
-largest first, and closes the bins that are nearly full. Its emptiest bins then
-travel as items to the next round, where one task packs the bins of several
-earlier tasks, and so on up a tree. A task hands on a bounded number of bins, so
-no round gathers the whole corpus and every task fits in memory.
+Texts are encoded slice by slice and their pieces written at once; after that only the
+numbers and lengths of pieces travel. Packing is hierarchical: pieces are dealt evenly to
+tasks, each packs its own best-fit, largest first, and emits the bins that are nearly
+full. Underfull bins are items of the next round, where they meet bins of other tasks, and
+so on until one task can take all that are left, or a round hardly saves any. Then pieces
+and places are joined. A task holds PER_TASK items in any round, whatever the input.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.stages import written
-from docloom.llm.tokens import TextEncoder, read_vocabulary, text_encoder
+from docloom.llm.tokens import read_vocabulary, text_encoder
 from docloom.llm.words import slices
 
-#: Tasks of one round whose open bins meet in one task of the next.
-FAN_IN = 8
-#: Open bins that a task hands on at most: the emptiest. The others are closed as they are.
-HANDED_ON = 2048
-#: Bins that are put together and handed to Spark at a time.
-EMITTED = 1000
+#: Pieces or underfull bins that meet in one task, on average.
+PER_TASK = 1 << 17
+#: Packing ends when a round brings down the number of underfull bins by less than this share.
+LEAST_SAVING = 0.01
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -55,10 +55,9 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _pack_round(members: pa.ListArray, capacity: int, nearly_full: int, last: bool, part: int) -> Iterator[pa.Table]:
-    """Packs bins (each a list of pieces) into fuller bins; some of them at a time, as pieces may carry their ids."""
-    starts = members.offsets.to_numpy()
-    pieces = members.flatten()
+def pack_bins(members: pa.ListArray, capacity: int, nearly_full: int) -> pa.Table:
+    """Packs bins (each a list of pieces) into fuller bins; ``places`` are the offsets of the pieces in them."""
+    starts, pieces = members.offsets.to_numpy(), members.flatten()
     starts = starts - starts[0]
     lengths = pieces.field("length").to_numpy()
     total = np.concatenate([[0], np.cumsum(lengths)])
@@ -66,49 +65,27 @@ def _pack_round(members: pa.ListArray, capacity: int, nearly_full: int, last: bo
     bins = best_fit(sizes, capacity)
     order = np.argsort(bins, kind="stable")
     counts = np.diff(starts)[order]
-    new_starts = np.concatenate([[0], np.cumsum(counts)])
-    take = np.repeat(starts[:-1][order] - new_starts[:-1], counts) + np.arange(new_starts[-1])
+    ends = np.cumsum(counts)
+    take = np.repeat(starts[:-1][order] - ends + counts, counts) + np.arange(len(pieces))
     firsts = np.flatnonzero(np.diff(bins[order], prepend=-1))
-    filled = np.add.reduceat(sizes[order], firsts) if len(firsts) else sizes
-    still_open = np.zeros(len(firsts), bool)
-    if not last:
-        still_open[np.argsort(filled, kind="stable")[:HANDED_ON]] = True
-        still_open &= filled < capacity - nearly_full
-    bounds = np.append(new_starts[:-1][firsts], new_starts[-1]).astype(np.int32)
+    bounds = np.append((ends - counts)[firsts], len(pieces))
     before = np.concatenate([[0], np.cumsum(lengths[take])])
-    places = before[:-1] - np.repeat(before[bounds[:-1]], np.diff(bounds))
-    for a in range(0, len(firsts), EMITTED):
-        b = min(a + EMITTED, len(firsts))
-        own = slice(bounds[a], bounds[b])
-        offsets = pa.array(bounds[a : b + 1] - bounds[a])
-        yield pa.table({
-            "part": np.full(b - a, part, np.int64), "bin": np.arange(a, b), "open": still_open[a:b],
-            "members": pa.ListArray.from_arrays(offsets, pieces.take(pa.array(take[own]))),
-            "places": pa.ListArray.from_arrays(offsets, pa.array(places[own].astype(np.int64))),
-        })
-
-
-def encode_pieces(texts: list[str | None], ids: list[int], encoder: TextEncoder, capacity: int, end_id: int, keep_ids: bool) -> pa.StructArray:
-    """Pieces of at most ``capacity`` ids; of a longer document, only the first is shorter than that."""
-    end = end_id.to_bytes(4, "little")
-    columns: list[tuple] = []
-    for doc, packed in zip(ids, encoder.encode(texts), strict=True):
-        packed += end
-        n = len(packed) // 4
-        at, piece = 0, 0
-        while at < n:
-            length = (n - at - 1) % capacity + 1
-            own = packed[4 * at : 4 * (at + length)]
-            columns.append((doc, piece, at, length, zlib.crc32(own), own if keep_ids else None))
-            at, piece = at + length, piece + 1
-    doc, piece, start, length, crc, own = zip(*columns, strict=True) if columns else ([],) * 6
-    fields = {
-        "doc_id": pa.array(doc, pa.int64()), "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
-        "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(crc, pa.int64()),
-    }
-    if keep_ids:
-        fields["ids"] = pa.array(own, pa.binary())
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    offsets = pa.array(bounds.astype(np.int32))
+    return pa.table({
+        "bin": np.arange(len(firsts)),
+        "open": np.diff(before[bounds]) < capacity - nearly_full,
+        "members": pa.ListArray.from_arrays(offsets, pieces.take(pa.array(take))),
+        "places": pa.ListArray.from_arrays(offsets, pa.array(before[:-1] - np.repeat(before[bounds[:-1]], np.diff(bounds)))),
+    })
+
+
+def cut_document(ids: bytes, capacity: int) -> Iterator[tuple[int, bytes]]:
+    """Start and ids of each piece of at most ``capacity`` ids; only the first may be shorter than that."""
+    n, at = len(ids) // 4, 0
+    while at < n:
+        length = (n - at - 1) % capacity + 1
+        yield at, ids[4 * at : 4 * (at + length)]
+        at += length
 
 
 def pack_documents(
@@ -132,46 +109,43 @@ def pack_documents(
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
-    member = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * keep_ids
-    schema = f"part bigint, bin bigint, open boolean, members array<struct<{member}>>, places array<bigint>"
-
-    def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(shared.value)
-        found = [
-            encode_pieces(b.column("text").to_pylist(), b.column("doc_id").to_pylist(), encoder, capacity, end_id, keep_ids)
-            for whole in batches
-            for b in slices(whole, "text")
-        ]
-        if found:
-            pieces = pa.concat_arrays(found)
-            found.clear()
-            single = pa.ListArray.from_arrays(pa.array(np.arange(len(pieces) + 1, dtype=np.int32)), pieces)
-            for table in _pack_round(single, capacity, nearly_full, False, TaskContext.get().partitionId()):
-                yield from table.to_batches()
-
-    def next_round(last: bool):
-        def pack(key: tuple, bins: pa.Table) -> pa.Table:
-            members = bins.sort_by([("part", "ascending"), ("bin", "ascending")]).column("members").combine_chunks()
-            return pa.concat_tables(_pack_round(members, capacity, nearly_full, last, key[0].as_py()))
-
-        return pack
+    end = end_id.to_bytes(4, "little")
+    names = ["number", "doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * keep_ids]
+
+    def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, number = text_encoder(shared.value), TaskContext.get().partitionId() << 40
+        for batch in (b for whole in batches for b in slices(whole, "text")):
+            rows = []
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
+                for piece, (start, own) in enumerate(cut_document(ids + end, capacity)):
+                    rows.append((number, doc, piece, start, len(own) // 4, zlib.crc32(own), own)[: len(names)])
+                    number += 1
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+
+    def pack_group(key: tuple, table: pa.Table) -> pa.Table:
+        packed = pack_bins(table.column("members").combine_chunks(), capacity, nearly_full)
+        return packed.append_column("group", pa.repeat(key[0], len(packed)))
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    level = written(texts.mapInArrow(first_round, schema), "packing")
-    rounds = [level]
+    fields = "number bigint, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * keep_ids
+    pieces = written(texts.mapInArrow(encode_part, fields), "pieces")
+
+    items, n, rounds = pieces.select(F.array(F.struct("number", "length")).alias("members")), pieces.count(), []
     while True:
-        parts = level.where("open").agg(F.max("part")).first()[0]
-        if parts is None:
+        groups = max(1, -(-n // PER_TASK))
+        # another hash in every round, so that bins meet others than before
+        group = F.pmod(F.xxhash64(F.col("members")[0]["number"], F.lit(len(rounds))), F.lit(groups))
+        dealt = items.select("members", group.alias("group")).groupBy("group")
+        level = written(dealt.applyInArrow(pack_group, "bin bigint, open boolean, members array<struct<number:bigint,length:bigint>>, places array<bigint>, group bigint"), "bins")
+        left = level.where("open").count()
+        done = groups == 1 or left > (1 - LEAST_SAVING) * n
+        sequence = F.lit(len(rounds) << 58) + F.shiftleft("group", 20) + F.col("bin")
+        rounds.append((level if done else level.where("not open")).select(sequence.alias("sequence_id"), F.explode(F.arrays_zip("members", "places")).alias("m")))
+        if done:
             break
-        groups = level.where("open").withColumn("to", F.expr(f"part div {FAN_IN}"))
-        level = written(groups.groupBy("to").applyInArrow(next_round(parts < FAN_IN), schema), "packing")
-        rounds.append(level)
-
-    closed = None
-    for k, done in enumerate(rounds):
-        own = done.where("not open").select((F.lit(k << 56) + F.col("part") * (1 << 24) + F.col("bin")).alias("sequence_id"), "members", "places")
-        closed = own if closed is None else closed.unionByName(own)
-    return closed.select("sequence_id", F.explode(F.arrays_zip("members", "places")).alias("m")).select(
-        "m.members.doc_id", "m.members.piece", "m.members.start", "m.members.length", "m.members.ids_crc32",
-        "sequence_id", F.col("m.places").alias("offset"), *(["m.members.ids"] if keep_ids else []),
-    )
+        items, n = level.where("open"), left
+    placed = reduce(DataFrame.unionByName, rounds).select(F.col("m.members.number").alias("number"), "sequence_id", F.col("m.places").alias("offset"))
+    found = pieces.join(placed, "number")
+    return found.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * keep_ids)

@@ -7,7 +7,7 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
-from docloom.llm import token_files
+from docloom.llm import packing, token_files
 from docloom.llm.packing import best_fit, pack_documents
 from docloom.llm.token_files import read_documents, write_documents
 from docloom.llm.tokens import TextEncoder, read_vocabulary
@@ -57,6 +57,17 @@ def test_every_id_is_packed_once_and_without_gaps(documents, plain_ids):
     assert len(by_sequence) <= -(-sum(map(len, plain_ids.values())) // 1024) + 2
 
 
+def test_documents_of_two_lengths_fill_each_other_up(spark, monkeypatch):
+    """All long documents in one partition and all short ones in another still share sequences, over several rounds."""
+    monkeypatch.setattr(packing, "PER_TASK", 300)
+    texts = [(k, "a " * 599 if k < 1000 else "a " * 399) for k in range(2000)]
+    rows = pack_documents(spark.createDataFrame(texts, "doc_id long, text string").coalesce(2))
+    lengths = {r.length for r in rows.select("length").distinct().collect()}
+    assert len(lengths) == 2 and sum(lengths) <= 1024
+    assert rows.select("doc_id").distinct().count() == 2000
+    assert rows.select("sequence_id").distinct().count() <= 1030
+
+
 def test_token_files_round_trip(documents, plain_ids):
     index = write_documents(documents).cache()
     rows = {r.doc_id: r for r in read_documents(index).collect()}
