@@ -24,26 +24,35 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return judge_quality(docs, keep_columns=True).where("kept").select("row.*")
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``docs`` without the doc_ids of ``unwanted``; rows without an id stay."""
+    return docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "left_anti")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents only the one with the smallest id stays."""
+    """Of near-duplicate documents only the one with the smallest id stays; rows that repeat its id stay with it."""
     copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(written(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, written(copies, "near-copies"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts strings of 100 bytes and more that occur earlier; characters cut in half go too."""
-    cut = remove_repeats(docs)
-    text = F.make_valid_utf8(F.col("cut.kept").cast("string"))
-    changed = cut.withColumn("text", F.when(F.col("cut.n_removed") > 0, F.translate(text, "�", "")).otherwise(text))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+    """Cuts strings of 100 bytes and more that occur earlier; characters cut in half go too. A null text becomes empty."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("others")
+    cut = remove_repeats(docs.select("doc_id", "text", packed))
+    # halves of characters turn into replacement characters; those that were there before wait as U+FFFF
+    held = F.replace(F.col("cut.kept").cast("string"), F.lit("\ufffd"), F.lit("\uffff"))
+    text = F.translate(F.make_valid_utf8(held), "\uffff\ufffd", "\ufffd")
+    columns = {c: F.col("others").getField(c) for c in others} | {"doc_id": F.col("doc_id"), "text": text}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
     leaked = leaked_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(written(leaked, "leaked-documents"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, written(leaked, "leaked-documents"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
