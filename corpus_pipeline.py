@@ -37,13 +37,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts strings of 100 bytes and more that occur earlier; characters cut in half go too. A null text becomes empty."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    packed = F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("others")
-    cut = remove_repeats(docs.select("doc_id", "text", packed))
+    # numbered, as no name then clashes with those of the operator
+    numbered = {c: f"column_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    cut = remove_repeats(docs.select("doc_id", "text", *(F.col(f"`{c}`").alias(name) for c, name in numbered.items())))
     # halves of characters turn into replacement characters; those that were there before wait as U+FFFF
     held = F.replace(F.col("cut.kept").cast("string"), F.lit("\ufffd"), F.lit("\uffff"))
     text = F.translate(F.make_valid_utf8(held), "\uffff\ufffd", "\ufffd")
-    columns = {c: F.col("others").getField(c) for c in others} | {"doc_id": F.col("doc_id"), "text": text}
+    columns = {c: F.col(name) for c, name in numbered.items()} | {"doc_id": F.col("doc_id"), "text": text}
     if "n_chars" in columns:
         columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     return cut.select(*(columns[c].alias(c) for c in docs.columns))
