@@ -399,7 +399,7 @@ def test_rejected_items_are_kept_and_fail_the_load(spark, tmp_path, monkeypatch)
 
 
 def test_one_load_fills_many_indices(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(search_sink, "OPEN_BYTES", 3000)
+    monkeypatch.setattr(search_sink, "OPEN_BYTES", 20_000)
     rows = spark.range(3000, numPartitions=4).selectExpr("id as n", "concat('month_', id % 7) as target", "repeat('x', 20) as pad")
     spool = {"transport": "spool", "spool_path": str(tmp_path)}
     report = load(rows, "months", id="n", index_column="target", bulk_actions=100, **spool)
