@@ -168,3 +168,14 @@ def test_stored_copies(spark, sf001):
         if "record_id" not in value:
             forms.setdefault(json.dumps(value, sort_keys=True), []).append(r.doc_id)
     assert found == {copy: ids[0] for ids in forms.values() for copy in ids[1:]}
+
+
+def test_rejected_replies_fail_the_loads(spark, sf001, tmp_path):
+    from docloom.plans import replies
+
+    with pytest.raises(replies.RejectedItems) as failure:
+        replies.settle_replies(replies.bulk_replies(spark, sf001), str(tmp_path / "rejected"))
+    kept = spark.read.parquet(failure.value.path)
+    assert kept.count() > 0 and kept.exceptAll(replies.rejected_items_quarantine(spark, sf001)).count() == 0
+    accepted = replies.bulk_replies(spark, sf001).where("item_status in (200, 201)")
+    assert replies.settle_replies(accepted, str(tmp_path / "none")) is None
