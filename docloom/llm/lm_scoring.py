@@ -1,168 +1,154 @@
 """Scoring texts with an n-gram language model of the corpus itself.
 
-The model is a weighted backoff automaton. Its root gives every word a smoothed
-unigram probability. Each frequent word is a state, entered by reading the word:
-its arcs are the words seen after it twice or more, with interpolated
-probabilities, and its failure arc falls back to the root at the weight that is
-left over. One pass from left to right carries the state and sums logarithms.
-
-Counts grow with the corpus, so they are never held in one place. Documents are
-dealt into blocks; each block asks for the counts of its own words and pairs, and
-meets them again for scoring. Only frequent words are shared with every task: there
-are `STATES` at most, since each takes at least that fraction of all tokens.
+The model is a weighted backoff automaton. Its states are all runs of up to `ORDER` - 1
+tokens seen in training. A state's arcs are the tokens seen after it, and its failure arc
+leads to the state without the first token, down to the root, which gives every token a
+smoothed unigram probability. Reading a text from left to right carries the longest state
+that fits; a token's probability joins what the states along the failure arcs know of it.
+
+No count is dropped, so the model grows with the corpus and is never held in one place.
+Documents are dealt into blocks. A block lists its distinct n-grams with their own counts,
+sorted by hash and cut into ranges; one task per range adds up the blocks' counts and sends
+each block the totals of its n-grams, in the order of its list. Blocks and ranges are as many
+as the texts' bytes need, so no task grows with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.stages import written
-from docloom.llm.words import slices, split_words
-
-#: States at most: words that make up at least 1 / STATES of the training tokens.
-STATES = 20_000
-#: Taken from the count of each pair, for words that were not seen in its place.
-DISCOUNT = 0.7
-_PAIR = 1 << 15
-#: Marks the keys of words, so that they never meet those of pairs.
-_WORD = np.uint64(1 << 63)
-_END = _WORD | np.uint64(0x454E44)
-
-
-def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word keys of all texts with the end mark after each text, and where each text starts."""
-    words = split_words(column)
-    ends = words.first[1:]
-    return np.insert(words.hashes | _WORD, ends, _END), words.first + np.arange(len(words.first))
-
-
-def _states(keys: np.ndarray, first: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per token its own state and the state it is read in; -1 is the root."""
-    at = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
-    own = np.where(frequent[at] == keys, at, -1) if len(frequent) else np.full(len(keys), -1)
-    before = np.concatenate([[-1], own[:-1]])
-    before[first[:-1]] = np.searchsorted(frequent, _END) if _END in frequent else -1  # a text starts after an end
-    return own, before
-
-
-def _pairs(own: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return np.where((own >= 0) & (before >= 0), before * _PAIR + own, -1)
-
-
-def _counted(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[pa.RecordBatch]:
-    """Counts the keys of all texts of a partition, merging slices as they come."""
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    waiting = []
-
-    def merge():
-        every = np.concatenate([keys, *(k for k, _ in waiting)])
-        found, inverse = np.unique(every, return_inverse=True)
-        return found, np.bincount(inverse, np.concatenate([counts, *(c for _, c in waiting)]), len(found)).astype(np.int64)
-
-    for batch in (b for whole in batches for b in slices(whole, "text")):
-        waiting.append(np.unique(keys_of(*tokens(batch.column("text"))), return_counts=True))
-        if sum(len(k) for k, _ in waiting) > max(1_000_000, len(keys)):
-            keys, counts = merge()
-            waiting = []
-    keys, counts = merge()
-    for at in range(0, len(keys), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + 100_000]), pa.array(counts[at : at + 100_000])], ["key", "n"])
-
-
-def _look_up(keys: np.ndarray, table_keys: np.ndarray, table_counts: np.ndarray) -> np.ndarray:
-    if not len(table_keys):
-        return np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(table_keys, keys), len(table_keys) - 1)
-    return np.where(table_keys[at] == keys, table_counts[at], 0)
-
-
-def score_documents(docs: DataFrame, folds: int = 5, held_out_fold: int = 1, blocks: int | None = None) -> DataFrame:
+from docloom.llm.words import mix, slices, split_words
+
+#: Tokens that an n-gram has at most.
+ORDER = 3
+#: By length of a state, the number of readings of it that the shorter state's opinion counts for.
+STRENGTH = (1000.0, 5.0)
+#: Bytes of text in a block, about.
+BLOCK_BYTES = 16 << 20
+
+#: The last bit tells the hashes of single tokens (1) from those of longer n-grams (0).
+_TOKEN = np.uint64(1)
+_END = np.uint64(0x454E44)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the words of every ``text`` with an end mark after each text, and where each text starts."""
+    keys, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for batch in (b for whole in table.select(["text"]).to_batches() for b in slices(whole, "text")):
+        words = split_words(batch.column("text"))
+        keys.append(np.insert(words.hashes | _TOKEN, words.first[1:], _END | _TOKEN))
+        sizes.append(np.diff(words.first) + 1)
+    return np.concatenate(keys), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+
+
+def _read_before(first: np.ndarray) -> np.ndarray:
+    """The position read before each token; a text starts after an end mark, for which its own stands."""
+    before = np.arange(first[-1]) - 1
+    before[first[:-1]] = first[1:] - 1
+    return before
+
+
+def _ngrams(keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Keys of the n-grams of all lengths, one length after the other, and the positions where those of each length end."""
+    before, place = _read_before(first), np.arange(len(keys)) - np.repeat(first[:-1], np.diff(first))
+    grams, ends = [keys], [np.arange(len(keys))]
+    longest = keys
+    for length in range(2, ORDER + 1):
+        longest = mix(longest[before] * _ODD + keys) & ~_TOKEN
+        ends.append(np.flatnonzero(place >= length - 2))
+        grams.append(longest[ends[-1]])
+    return np.concatenate(grams), ends
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers, all first bytes before all second ones: small numbers then compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _listed(table: pa.Table, ranges: int) -> pa.Table:
+    """A block's distinct n-grams, as steps between their sorted keys, with their counts in its training texts."""
+    keys, first = _tokens(table)
+    grams, ends = _ngrams(keys, first)
+    learns = np.repeat(~table.column("held_out").to_numpy(), np.diff(first))
+    found, number = np.unique(grams, return_inverse=True)
+    counts = np.bincount(number, np.concatenate([learns[e] for e in ends]), len(found)).astype(np.int64)
+    in_range = ((found >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(in_range, prepend=-1))
+    cuts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(found)]))
+    return pa.table({
+        "range": in_range[starts], "block": np.full(len(starts), table.column("block")[0].as_py()),
+        "keys": [_packed(np.diff(found[a:b], prepend=np.uint64(0))) for a, b in cuts], "counts": [_packed(counts[a:b]) for a, b in cuts],
+    })
+
+
+def _added_up(lists: pa.Table) -> pa.Table:
+    """The totals of one range for every block that asks; its tokens and distinct tokens stand on the first row."""
+    keys = [np.cumsum(_unpacked(k, np.uint64), dtype=np.uint64) for k in lists.column("keys").to_pylist()]
+    counts = np.concatenate([_unpacked(c, np.int64) for c in lists.column("counts").to_pylist()])
+    found, number = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.zeros(len(found), np.int64)
+    np.add.at(totals, number, counts)
+    tokens = totals[(found & _TOKEN) == _TOKEN]
+    once = np.arange(len(keys)) == 0
+    answers = np.split(totals[number], np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({
+        "range": lists.column("range"), "block": lists.column("block"), "totals": [_packed(a) for a in answers],
+        "tokens": once * tokens.sum(), "kinds": once * np.count_nonzero(tokens),
+    })
+
+
+def _scored(table: pa.Table, answers: pa.Table, n_tokens: int, n_kinds: int) -> pa.Table:
+    keys, first = _tokens(table)
+    grams, ends = _ngrams(keys, first)
+    totals = np.concatenate([_unpacked(t, np.int64) for t in answers.sort_by("range").column("totals").to_pylist()])
+    seen = np.split(totals[np.unique(grams, return_inverse=True)[1]], np.cumsum([len(e) for e in ends])[:-1])
+    root = (seen[0] + 0.5) / (n_tokens + 0.5 * (n_kinds + 1))
+    before = _read_before(first)
+    likely, state = root.copy(), seen[0]
+    for strength, end, n in zip(STRENGTH, ends[1:], seen[1:]):
+        # an unseen state counts 0, which leaves the failure arc alone, at full weight
+        likely[end] = (n + strength * likely[end]) / (state[before[end]] + strength)
+        state = np.zeros(len(keys), np.int64)
+        state[end] = n
+    total = lambda values: np.add.reduceat(values, first[:-1])
+    return pa.table({
+        "doc_id": table.column("doc_id"), "held_out": table.column("held_out"), "n_tokens": np.diff(first), "n_known": total((seen[0] > 0).astype(np.int64)),
+        "train_tokens": np.full(table.num_rows, n_tokens), "base_score": total(np.log10(root)), "score": total(np.log10(likely)),
+    })
+
+
+def score_documents(docs: DataFrame, folds: int = 5, held_out_fold: int = 1, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Log10 probability of every text of ``docs`` (doc_id, text) under a model of the others' folds.
 
     The model learns from documents whose crc32(doc_id) modulo ``folds`` is not
     ``held_out_fold``. Returns doc_id, held_out, n_tokens (words and an end mark), n_known
-    (tokens seen in training), train_tokens, base_score (unigrams alone) and score.
-    ``blocks`` is the number of groups scored together, by default the session's
-    shuffle partitions.
+    (tokens seen in training), train_tokens, base_score (unigrams alone) and score. A task
+    works on about ``block_bytes`` of text at a time, or on one longer text.
 
     Null and blank texts are an end mark alone. Repeated rows count and are scored each;
     a null doc_id counts as an empty one. Other columns are ignored. Without training
     rows every token is unknown.
     """
-    spark = docs.sparkSession
-    blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), (F.crc32(name) % folds == held_out_fold).alias("held_out"))
-    training = texts.where("not held_out").select("text")
-
-    count_words = lambda batches: _counted(batches, lambda keys, first: keys.view(np.int64))
-    words = written(training.mapInArrow(count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_state = F.col("n") * STATES >= n_tokens
-    states = np.array([tuple(r) for r in words.where(is_state).collect()], np.int64).reshape(-1, 2)  # STATES rows at most
-    states = states[np.argsort(states[:, 0].view(np.uint64))]
-    shared = spark.sparkContext.broadcast((states[:, 0].copy().view(np.uint64), states[:, 1].copy()))
-
-    def pair_keys(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
-        pairs = _pairs(*_states(keys, first, shared.value[0]))
-        return pairs[pairs >= 0]
-
-    count_pairs = lambda batches: _counted(batches, pair_keys)
-    pairs = written(training.mapInArrow(count_pairs, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"), "pair-counts")
-    arcs = pairs.groupBy(F.expr(f"key div {_PAIR}").alias("state")).agg(F.sum("n"), F.count("*")).collect()  # a row per state
-    left_over = np.ones(len(states))
-    for state, seen, kinds in arcs:
-        left_over[state] = (states[state, 1] - seen + DISCOUNT * kinds) / states[state, 1]
-    failure = spark.sparkContext.broadcast(left_over)
-
-    def asked(table: pa.Table) -> pa.Table:
-        """What a block needs to know: its rare words and its pairs."""
-        frequent, found = shared.value[0], []
-        block = table.column("block")[0].as_py()
-        for batch in (b for whole in table.select(["text"]).to_batches() for b in slices(whole, "text")):
-            keys, first = tokens(batch.column("text"))
-            own, before = _states(keys, first, frequent)
-            pairs = _pairs(own, before)
-            found.append(np.unique(np.concatenate([keys[own < 0].view(np.int64), pairs[pairs >= 0]])))
-        keys = np.unique(np.concatenate(found))
-        return pa.table({"key": keys, "block": np.full(len(keys), block)})
-
-    def scored(table: pa.Table, counts: pa.Table) -> pa.Table:
-        (frequent, frequent_n), back = shared.value, failure.value
-        order = np.argsort(counts.column("key").to_numpy())
-        known_keys, known_n = counts.column("key").to_numpy()[order], counts.column("n").to_numpy()[order]
-        whole = np.log10(n_tokens + 0.5 * (n_words + 1))
-        rows = []
-        for batch in (b for part in table.to_batches() for b in slices(part, "text")):
-            keys, first = tokens(batch.column("text"))
-            own, before = _states(keys, first, frequent)
-            n = np.where(own >= 0, frequent_n[own] if len(frequent_n) else 0, 0)
-            n[own < 0] = _look_up(keys[own < 0].view(np.int64), known_keys, known_n)
-            root = np.log10(n + 0.5) - whole
-            # the state after a word is the word, so the states of all positions are known at once
-            in_state = np.flatnonzero(before >= 0)
-            state = before[in_state]
-            failed = back[state] * 10 ** root[in_state]
-            seen = _look_up(_pairs(own[in_state], state), known_keys, known_n)
-            model = root.copy()
-            model[in_state] = np.log10(np.where(seen > 0, (seen - DISCOUNT) / frequent_n[state], 0) + failed)
-            total = lambda values, first=first: np.add.reduceat(values, first[:-1])
-            rows.append(pa.table({
-                "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": np.diff(first), "n_known": total((n > 0).astype(np.int64)),
-                "train_tokens": np.full(batch.num_rows, n_tokens), "base_score": total(root), "score": total(model),
-            }))
-        return pa.concat_tables(rows) if rows else result.empty_table()
-
-    result = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), *((c, pa.int64()) for c in ("n_tokens", "n_known", "train_tokens")), ("base_score", pa.float64()), ("score", pa.float64())])
-    in_blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(blocks)))
-    requests = in_blocks.groupBy("block").applyInArrow(asked, "key bigint, block bigint")
-    counts = words.where(~is_state).unionByName(pairs)
-    answers = requests.hint("merge").join(counts, "key").select("block", "key", "n")
-    return in_blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        scored, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // block_bytes + 1
+    in_blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+
+    lists = in_blocks.groupBy("block").applyInArrow(lambda table: _listed(table, blocks), "range bigint, block bigint, keys binary, counts binary")
+    answers = lists.groupBy("range").applyInArrow(_added_up, "range bigint, block bigint, totals binary, tokens bigint, kinds bigint")
+    answers = written(answers, "ngram-totals")
+    n_tokens, n_kinds = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+    return in_blocks.groupBy("block").cogroup(answers.select("range", "block", "totals").groupBy("block")).applyInArrow(
+        lambda table, own: _scored(table, own, n_tokens, n_kinds),
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docloom.llm.decontamination import build_index, leaked_items, search
 from docloom.llm.license_scan import NOTICES, find_licenses, train
-from docloom.llm.lm_scoring import DISCOUNT, STATES, score_documents
+from docloom.llm.lm_scoring import ORDER, STRENGTH, score_documents
 from docloom.llm.quality_rules import judge_quality
 from docloom.llm.quality_sampling import sample_by_importance, top_k_bound
 from docloom.llm.url_filter import judge_urls
@@ -60,27 +60,46 @@ def test_rules_run_no_python(documents):
     assert not re.search("Python|Pandas|InArrow", plan)
 
 
-def test_scores_equal_a_plain_model(documents, texts):
-    rows = {r.doc_id: r for r in score_documents(documents).collect()}
+@pytest.mark.parametrize("block_bytes", [1 << 30, 5_000])
+def test_scores_equal_a_plain_automaton(documents, texts, block_bytes):
+    """The plain form keeps all states in one table and walks each text token by token."""
+    rows = {r.doc_id: r for r in score_documents(documents, block_bytes=block_bytes).collect()}
     tokens = {k: [*split(t), None] for k, t in texts}
     held_out = {k: zlib.crc32(str(k).encode()) % 5 == 1 for k in tokens}
-    training = [own for k, own in tokens.items() if not held_out[k]]
-    count = Counter(w for own in training for w in own)
-    n, v = sum(count.values()), len(count)
-    states = {w for w, c in count.items() if c * STATES >= n}
-    pairs = Counter(p for own in training for p in zip([None, *own], own) if states.issuperset(p))
-    pairs = {p: c for p, c in pairs.items() if c > 1}
-    left = {u: (count[u] - sum(c - DISCOUNT for (a, _), c in pairs.items() if a == u)) / count[u] for u in states}
-    root = lambda w: (count[w] + 0.5) / (n + 0.5 * (v + 1))
+    count = Counter()
+    for own in (own for k, own in tokens.items() if not held_out[k]):
+        for end in range(1, len(own) + 1):
+            count.update(tuple([None, *own][start : end + 1]) for start in range(max(end + 1 - ORDER, 0), end + 1))
+    n, v = sum(c for g, c in count.items() if len(g) == 1), sum(len(g) == 1 for g in count)
+    root = lambda w: (count[(w,)] + 0.5) / (n + 0.5 * (v + 1))
+
+    def likely(state, w):
+        if not state:
+            return root(w)
+        strength = STRENGTH[len(state) - 1]
+        return (count[(*state, w)] + strength * likely(state[1:], w)) / (count[state] + strength)
+
     for k, own in tokens.items():
-        base = sum(math.log10(root(w)) for w in own)
-        score = 0.0
-        for u, w in zip([None, *own], own):
-            seen = (pairs[u, w] - DISCOUNT) / count[u] if (u, w) in pairs else 0
-            score += math.log10(seen + left[u] * root(w) if u in states else root(w))
+        score, state = 0.0, (None,)
+        for w in own:
+            score += math.log10(likely(state, w))
+            state = (*state, w)[1 - ORDER :]
+            while state and not count[state]:
+                state = state[1:]
         r = rows[k]
-        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out[k], len(own), sum(count[w] > 0 for w in own), n)
-        assert r.base_score == pytest.approx(base) and r.score == pytest.approx(score)
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out[k], len(own), sum(count[(w,)] > 0 for w in own), n)
+        assert r.base_score == pytest.approx(sum(math.log10(root(w)) for w in own)) and r.score == pytest.approx(score)
+
+
+def test_runs_seen_in_training_score_higher(spark):
+    known = "a b a c b a".split()
+    train = [(k, " ".join(known[k % 3 :])) for k in range(40) if zlib.crc32(str(k).encode()) % 5 != 1]
+    held_out = [k for k in range(1000, 2000) if zlib.crc32(str(k).encode()) % 5 == 1]
+    asked = dict(zip(held_out, ["a b", "a b a", "a b b", "a b c", "a b unseen"]))
+    rows = score_documents(spark.createDataFrame([*train, *asked.items()], "doc_id bigint, text string")).collect()
+    assert len(rows) == len(train) + len(asked) and all(r.score < 0 for r in rows)
+    scores = {asked[r.doc_id]: r.score for r in rows if r.doc_id in asked}
+    assert scores["a b a"] > scores["a b c"] > scores["a b unseen"]
 
 
 def test_scores_of_odd_tables(documents, no_documents):
