@@ -17,7 +17,7 @@ from docloom.llm.license_scan import NOTICES, find_licenses, train
 from docloom.llm.lm_scoring import ORDER, STRENGTH, score_documents
 from docloom.llm.quality_rules import judge_quality
 from docloom.llm.quality_sampling import sample_by_importance, top_k_bound
-from docloom.llm.url_filter import judge_urls
+from docloom.llm.url_filter import judge_urls, rejected_templates
 
 from .conftest import split
 
@@ -216,6 +216,46 @@ def test_url_templates_learn_from_labels(spark):
     assert judge_urls(pages.where("page_id > 9"), RULES).count() == 0
 
 
+def test_url_templates_equal_a_plain_tree(spark):
+    rng = random.Random(12)
+    rows = []
+    for _ in range(3000):
+        host = f"h{int(rng.paretovariate(0.8)) % 40}.org"
+        section = rng.choice(["shop", "news", "spam", "a", "b"])
+        path = [section, *("".join(rng.choices("xyz", k=rng.choice([1, 5]))) for _ in range(rng.choice([0, 1, 1, 2, 6])))]
+        bad = rng.random() < {"spam": 0.97, "shop": 0.5}.get(section, 0.02) or host == "h3.org"
+        rows.append((host, path, rng.choice([None, bad])))
+    places, nodes, seen = Counter(), {}, Counter()
+    for host, path, _ in rows:
+        places.update((host, k, s) for k, s in enumerate(path))
+        seen.update((host, k) for k in range(len(path)))
+    template = lambda host, path: tuple(s if s == "a" or 50 * places[host, k, s] >= seen[host, k] else "*" for k, s in enumerate(path))
+    line = lambda host, t: [(h, t[:d]) for h in ("", host) for d in [*(d for d in (1, 2, 4, 8) if d < len(t)), len(t)]]
+    for host, path, bad in rows:
+        for node in line(host, template(host, path)) if bad is not None else ():
+            n, m = nodes.get(node, (0, 0))
+            nodes[node] = n + 1, m + bad
+    labels = [bad for *_, bad in rows if bad is not None]
+    want = set()
+    for host, path, _ in rows:
+        share = sum(labels) / len(labels)
+        for n, m in (nodes[node] for node in line(host, template(host, path)) if node in nodes):
+            if abs(m / n - share) > 2 * math.sqrt(share * (1 - share) / n):
+                share = (m + 10 * share) / (n + 10)
+        if share >= 0.8:
+            want.add((host, tuple(path)))
+    found = rejected_templates(spark.createDataFrame(rows, "host string, segments array<string>, blocked boolean"), ["a"])
+    assert {(r.host, tuple(r.segments)) for r in found.collect()} == want and 100 < len(want) < 2000
+
+
+def test_rules_do_not_speak_for_their_neighbours(spark):
+    """Blocked sections of a large host say nothing of its other sections."""
+    word = lambda k: chr(97 + k % 26) + chr(97 + k // 26) + "q"
+    urls = [f"http://big.net/{word(k)}/p" for k in range(640)] + [f"http://big.net/es/{word(k)}" for k in range(12)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    assert {r.page_id for r in judge_urls(pages, RULES).where("verdict = 'block'").collect()} == set(range(640, 652))
+
+
 def test_licences(spark, documents, no_documents):
     model = train(documents.where("doc_id < 40").select(F.col("text").alias("line")))
     lines = [(k, family, f"Some text.\n{notice}\nmore") for k, (family, notice) in enumerate((f, n) for f, own in NOTICES.items() for n in own)]
