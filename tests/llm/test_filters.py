@@ -259,8 +259,12 @@ def test_rules_do_not_speak_for_their_neighbours(spark):
 def test_licences(spark, documents, no_documents):
     model = train(documents.where("doc_id < 40").select(F.col("text").alias("line")))
     lines = [(k, family, f"Some text.\n{notice}\nmore") for k, (family, notice) in enumerate((f, n) for f, own in NOTICES.items() for n in own)]
-    odd = [(90, "unknown", "You need a license to drive."), (91, "gpl", "Before it. THIS WORK IS LICENSED under the GNU General Public License, version 3. " + "And on. " * 400)]
+    odd = [(89, "none", "You need a license to drive."), (90, "unknown", "This software is licensed under the Eclipse Public License, version 2.0."), (91, "gpl", "Before it. THIS WORK IS LICENSED under the GNU General Public License, version 3. " + "And on. " * 400)]
     docs = spark.createDataFrame([*lines, *odd], "doc_id bigint, want string, text string")
     found = find_licenses(docs, model).join(docs, "doc_id").collect()
     assert [(r.doc_id, r.family) for r in found if r.family != r.want] == [] and len(found) == len(lines) + 2
+    wrapped = [(k, family, "Intro.\n\n" + "\n".join(re.findall(r".{1,40}(?:\s|$)", notice)) + "\n \nEnd.") for k, family, notice in
+               ((k, f, n) for k, (f, n) in enumerate((f, n) for f, own in NOTICES.items() for n in own))]
+    again = find_licenses(spark.createDataFrame(wrapped, "doc_id bigint, want string, text string"), model).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in again} == {(k, 1, f) for k, f, _ in wrapped}
     assert find_licenses(documents, model).count() == 0 and find_licenses(no_documents, model).count() == 0
