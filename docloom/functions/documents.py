@@ -146,3 +146,9 @@ def timestamp_text(col: Column, time_zone: str = "UTC") -> Column:
     wrapped = F.to_json(F.struct(col.alias("t")), json_options(time_zone))
     # strip the '{"t":"' prefix and '"}' suffix
     return F.when(col.isNotNull(), F.substring(wrapped, F.lit(7), F.length(wrapped) - 8))
+
+
+def joined_objects(first: Column, second: Column) -> Column:
+    """One JSON object with the keys of two, which have no key in common."""
+    inner = [F.nullif(F.substring(text, F.lit(2), F.length(text) - 2), F.lit("")) for text in (first, second)]
+    return F.concat(F.lit("{"), F.concat_ws(",", *inner), F.lit("}"))

@@ -149,7 +149,7 @@ def orders_export_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return status_counts(compare(expected, loaded, "doc_id", list(ORDER_FIELDS)))
 
 
-def _database(spark: SparkSession, purpose: str) -> str:
+def new_database(spark: SparkSession, purpose: str) -> str:
     folder = run_folder(spark, purpose)
     database = "docloom_" + folder.rsplit("/", 1)[-1][:12]
     ensure_database(spark, database, folder)
@@ -158,14 +158,14 @@ def _database(spark: SparkSession, purpose: str) -> str:
 
 def generation_publish(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Publish purchase records as generation ``purchases_yyyyMMdd_HHmmss``; read through ``purchases``."""
-    database = _database(spark, "generation_publish")
+    database = new_database(spark, "generation_publish")
     publish(purchase_records(spark, root), ALIAS, at, database)
     return spark.table(f"{database}.{ALIAS}")
 
 
 def orders_publish_two_generations(spark: SparkSession, root: str) -> DataFrame:
     """Publish finished, then open orders behind ``orders_live``; readers see only the second."""
-    database = _database(spark, "orders_publish")
+    database = new_database(spark, "orders_publish")
     orders = read_table(spark, root, "orders")
     first = dt.datetime(2026, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
     second = dt.datetime(2026, 1, 1, 1, 0, tzinfo=dt.timezone.utc)
@@ -203,7 +203,7 @@ def arrived_between(rows: DataFrame, since: dt.datetime, until: dt.datetime) ->
 
 
 def _keyed_table_load(spark: SparkSession, root: str, new_rows: DataFrame, purpose: str) -> DataFrame:
-    database = _database(spark, purpose)
+    database = new_database(spark, purpose)
     publish(live_documents(spark, root), ALIAS, LIVE_PUBLISHED_AT, database)
     existing = spark.table(f"{database}.{ALIAS}")
     keyed_load(existing, record_actions(new_rows), ALIAS, DEFAULT_AT, database, drop_previous=False)
@@ -251,7 +251,7 @@ def incremental_keyed_load(
     spark: SparkSession, root: str, since: dt.datetime = INCREMENT_FROM, until: dt.datetime = INCREMENT_TO
 ) -> DataFrame:
     """The live documents after a first keyed load of the records that arrived in ``(since, until]``."""
-    database = _database(spark, "incremental_keyed_load")
+    database = new_database(spark, "incremental_keyed_load")
     name = load_increment(spark, purchase_records(spark, root), live_documents(spark, root), database, since, until)
     return spark.table(name).select("doc_id", "source", "from_input")
 
