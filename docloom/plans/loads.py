@@ -38,7 +38,7 @@ DEFAULT_AT = dt.datetime(2026, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
 
 def spooled_load(df: DataFrame, index: str, id: str | None, folder: str, **options) -> tuple[DataFrame, dict]:
     """Loads ``df`` through the spool transport; returns the index content and the load report."""
-    report = load(df, index=index, id=id, transport="spool", spool_path=folder, **options)
+    report = load(df, index=index, id=id, transport="spool", spool_codec="gzip", spool_path=folder, **options)
     content = replay(read_spool(df.sparkSession, folder, index))
     return content, report
 

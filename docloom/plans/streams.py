@@ -25,7 +25,7 @@ def streaming_keyed_load(spark: SparkSession, root: str) -> DataFrame:
     """Purchase records loaded continuously keyed by record id; the content after the last batch."""
     folder = run_folder(spark, "streaming_keyed_load")
     stream = _stream(spark, root, "purchase_records")
-    target = {"transport": "spool", "spool_path": f"{folder}/index"}
+    target = {"transport": "spool", "spool_codec": "gzip", "spool_path": f"{folder}/index"}
     S.keyed_stream_load(stream, "purchases", f"{folder}/checkpoint", "record_id", "row_seq", DOCUMENT_COLUMNS, **target)
     return replay(read_spool(spark, f"{folder}/index", "purchases")).select("doc_id", "source")
 

@@ -416,3 +416,17 @@ def test_one_load_fills_many_indices(spark, tmp_path, monkeypatch):
 def test_entries_of_requests():
     body = b'{"delete":{"_id":"1"}}\n{"index":{}}\n{"delete":1}\n{"index":{"_id":"2"}}\n{}\n'
     assert b"".join(search_sink.entries_of(body)) == body and len(search_sink.entries_of(body)) == 3
+
+
+def test_packed_requests_take_less_space_and_read_back_the_same(spark, tmp_path):
+    rows = spark.range(3000, numPartitions=2).selectExpr("id", "concat('row ', id) as text")
+    found = {}
+    for codec in ("none", "gzip"):
+        folder = tmp_path / codec
+        load(rows, "numbers", id="id", transport="spool", spool_path=str(folder), spool_codec=codec)
+        content = replay(read_spool(spark, str(folder), "numbers")).select("doc_id", "source").collect()
+        found[codec] = sorted(map(tuple, content)), sum(f.stat().st_size for f in (folder / "files").rglob("*") if f.is_file())
+    assert found["gzip"][0] == found["none"][0] and len(found["gzip"][0]) == 3000
+    assert found["gzip"][1] * 4 < found["none"][1]
+    with pytest.raises(ValueError, match="spool_codec"):
+        load(rows, "numbers", transport="spool", spool_path=str(tmp_path), spool_codec="lzma")
