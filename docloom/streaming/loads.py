@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions.documents import to_documents
 from docloom.operators.replies import outcome
-from docloom.sources.bulk_files import read_bulk_files, write_bulk_files
+from docloom.sources.bulk_files import pairs_of, whole_files, write_bulk_files
 from docloom.sources.search_sink import load_stream
 from docloom.streaming.micro_batches import attempt_folder, latest_attempts
 
@@ -77,7 +77,8 @@ def bulk_export_stream(
 
 
 def bulk_export_content(spark: SparkSession, target: str) -> DataFrame:
-    return latest_attempts(read_bulk_files(spark, target), "file").select("file", "action", "doc")
+    # attempts are told apart by whole files, before these are split into pairs
+    return pairs_of(latest_attempts(whole_files(spark, target), "file")).select("file", "action", "doc")
 
 
 def ingest_rate_stream(stream: DataFrame, target: str, checkpoint: str, time_column: str, id_column: str) -> None:

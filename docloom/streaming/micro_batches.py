@@ -33,11 +33,12 @@ def attempt_of(path: Column) -> Column:
 def latest_attempts(df: DataFrame, path_col: str) -> DataFrame:
     """Rows of the latest attempt of each batch; adds ``batch_id``.
 
-    The window covers one row per (batch, attempt) pair, a few per micro-batch.
+    The window covers one row per (batch, attempt) pair, a few per micro-batch. These are
+    broadcast: dealt out by batch, all rows of a large micro-batch would meet in one task.
     """
     tagged = df.withColumn("batch_id", batch_of(F.col(path_col))).withColumn("_attempt", attempt_of(F.col(path_col)))
     attempts = tagged.select("batch_id", "_attempt").distinct()
     latest = attempts.withColumn("_last", F.max("_attempt").over(Window.partitionBy("batch_id"))).filter(
         F.col("_attempt") == F.col("_last")
     )
-    return tagged.join(latest.select("batch_id", "_attempt"), ["batch_id", "_attempt"]).drop("_attempt")
+    return tagged.join(F.broadcast(latest.select("batch_id", "_attempt")), ["batch_id", "_attempt"]).drop("_attempt")

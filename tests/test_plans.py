@@ -37,3 +37,17 @@ def test_fixed_dimensions_are_broadcast(spark, sf001):
 def test_count_batches_rank_in_buckets(spark, sf001):
     plan = _plan(purchases.batch_by_count(spark, sf001))
     assert "hashpartitioning(shard" in plan and "_bucket" in plan
+
+
+def test_large_micro_batches_are_not_dealt_out_by_batch(spark, tmp_path):
+    from docloom.streaming.micro_batches import attempt_folder, latest_attempts
+
+    spark.range(10).write.parquet(attempt_folder(str(tmp_path), 0))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = latest_attempts(spark.read.parquet(str(tmp_path)).selectExpr("id", "_metadata.file_path as path"), "path")
+        plan = _plan(rows)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows.count() == 10
