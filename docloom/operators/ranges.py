@@ -10,6 +10,7 @@ from there each range is cut on its own.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,9 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: A range holds about so many rows of all shards together, more only when it would be one of over MOST_RANGES.
+#: A range holds about so many rows and bytes of all shards together, more only when it would be one of over MOST_RANGES.
 RANGE_ROWS = 1 << 22
+RANGE_BYTES = 1 << 28
 MOST_RANGES = 4096
+#: Sizes are looked at for one key in so many, since they take encoding the rows; they decide on the ranges only.
+SIZED_KEYS = 64
 #: Rows summed up at a time.
 STRETCH_ROWS = 1 << 20
 NO_LIMIT = 1 << 62
@@ -81,18 +85,45 @@ def pass_through(stretch: dict, batch_no: int, docs: int, size: int, max_docs: i
     return (batch_no + int(stretch["closed"][place]), int(stretch["open_docs"][place]), int(stretch["open_bytes"][place])), start
 
 
-def range_of(rows: DataFrame, key: Column) -> Column | None:
-    """Which of the equally full ranges of ``key`` a row belongs to; None if the rows are few enough for one."""
+def sizes_between(values: list[int], rows: DataFrame) -> dict[int, int]:
+    """The bytes of ``rows`` (_key, _size) by how many of the sorted ``values`` are not above the key."""
+
+    def sum_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(values) + 1, np.int64)
+        for batch in batches:
+            key, size = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("_key", "_size"))
+            np.add.at(sums, np.searchsorted(values, key, side="right"), size)
+        places = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(sums[places], pa.int64())], ["place", "size"])
+
+    parts = rows.select("_key", "_size").mapInArrow(sum_part, "place bigint, size bigint")
+    return dict(map(tuple, parts.groupBy("place").agg(F.sum("size")).collect()))
+
+
+def range_of(rows: DataFrame) -> Column | None:
+    """Which range of ``_key`` a row (_key, _size) belongs to; None if the rows are few and small enough for one."""
+    key = F.col("_key")
     n = rows.count()
-    if n <= RANGE_ROWS:
+    sized = rows.where(F.pmod(F.xxhash64("_key"), F.lit(SIZED_KEYS)) == 0)
+    if n <= RANGE_ROWS and (sized.agg(F.sum("_size")).first()[0] or 0) * SIZED_KEYS <= RANGE_BYTES:
         return None
     fractions = [k / MOST_RANGES for k in range(1, MOST_RANGES)]
-    values = rows.agg(F.percentile_approx(key, fractions, 8 * MOST_RANGES)).first()[0]
-    # bounded: at most MOST_RANGES - 1 values
-    edges = F.lit(sorted(set(values[:: max(1, MOST_RANGES * RANGE_ROWS // n)])))
+    # bounded: at most MOST_RANGES - 1 values, and as many sums
+    values = Counter(rows.agg(F.percentile_approx(key, fractions, 8 * MOST_RANGES)).first()[0])
+    sizes = sizes_between(sorted(values), sized)
+    edges, n_rows, n_bytes = [], 0, 0
+    for place, value in enumerate(sorted(values)):
+        n_rows, n_bytes = n_rows + n / MOST_RANGES, n_bytes + sizes.get(place, 0) * SIZED_KEYS
+        if n_rows >= RANGE_ROWS or n_bytes >= RANGE_BYTES:
+            edges.append(value)
+            n_rows = n_bytes = 0
+        # a key that is several quantiles has as many rows of its own
+        n_rows += (values[value] - 1) * n / MOST_RANGES
+    if not edges:
+        return None
     halves = F.array(*(F.lit(1 << k) for k in reversed(range(MOST_RANGES.bit_length()))))
     # a binary search: how many edges are not above the key
-    return F.aggregate(halves, F.lit(0), lambda at, step: F.when(F.get(edges, at + step - 1) <= key, at + step).otherwise(at))
+    return F.aggregate(halves, F.lit(0), lambda at, step: F.when(F.get(F.lit(edges), at + step - 1) <= key, at + step).otherwise(at))
 
 
 def _stretches(max_docs: int, max_bytes: int):
@@ -175,7 +206,7 @@ def dealt_in_order(rows: DataFrame, order: Sequence[str], max_docs: int, max_byt
             value = F.unix_micros(value)
         # nulls come first in an ascending order
         keyed = rows.withColumn("_key", F.coalesce(value.cast("bigint"), F.lit(-(1 << 63))))
-        part = range_of(keyed.select("_key"), F.col("_key"))
+        part = range_of(keyed.select("_key", "_size"))
         if part is not None:
             limits = (max_docs, max_bytes or NO_LIMIT)
             keyed = keyed.withColumn("_range", part)
