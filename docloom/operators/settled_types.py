@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,64 +13,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docloom.operators.json_documents import parse_document, value_types
-from docloom.workdir import checkpoint_root
+from docloom.workdir import checkpoint_root, run_folder
 
-#: Different shapes of documents that a task counts before it hands them on.
-HELD_SHAPES = 10_000
-SHAPE = "array<struct<path string, type string>>"
-SHAPE_ARROW = pa.list_(pa.struct([("path", pa.string()), ("type", pa.string())]))
 
+@lru_cache(10_000)
+def shape_text(types: frozenset[tuple[str, str]]) -> str:
+    return json.dumps(sorted(types))
 
-def shape_of(text: str) -> tuple[tuple[str, str], ...]:
-    return tuple(sorted(value_types(parse_document(text))))
 
+def shape_of(text: str) -> str:
+    """The sorted (path, type) pairs of a document, as JSON."""
+    return shape_text(frozenset(value_types(parse_document(text))))
 
-def clashes(shape: tuple[tuple[str, str], ...], seq: int, settled: dict[str, tuple[str, int]]) -> list[str]:
-    """Paths at which the document ``seq`` has several types, or another than an earlier document settled."""
+
+def refusals(shape: str, settled: dict[str, tuple[str, int]]) -> list[tuple[str, int | None]]:
+    """Paths at which documents of ``shape`` clash, each with the document after which they do; None if all do, having several types there."""
     types = defaultdict(set)
-    for path, kind in shape:
+    for path, kind in json.loads(shape):
         types[path].add(kind)
+    found = []
+    for path in sorted(types):
+        kind, since = settled.get(path, (None, None))
+        if len(types[path]) > 1:
+            found.append((path, None))
+        elif since is not None and kind not in types[path]:
+            found.append((path, since))
+    return found
 
-    def clash(path: str) -> bool:
-        kind, since = settled.get(path, (None, seq))
-        return len(types[path]) > 1 or (since < seq and kind not in types[path])
 
-    return sorted(filter(clash, types))
+def clashes(refused: list[tuple[str, int | None]], seq: int) -> list[str]:
+    """Of :func:`refusals`, the paths at which the document ``seq`` clashes."""
+    return [path for path, since in refused if since is None or since < seq]
 
 
-def document_shapes(docs: DataFrame) -> DataFrame:
-    """Each set of paths and types that documents (seq, doc) have, with the first document that has it."""
+def with_shapes(docs: DataFrame) -> DataFrame:
+    """``docs`` that have a ``doc``, with its ``shape``."""
 
     def shape_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = {}
-
-        def found() -> pa.RecordBatch:
-            shapes = pa.array([[{"path": p, "type": t} for p, t in s] for s in first], SHAPE_ARROW)
-            batch = pa.RecordBatch.from_arrays([shapes, pa.array(first.values(), pa.int64())], ["shape", "seq"])
-            first.clear()
-            return batch
-
         for batch in batches:
-            for seq, text in zip(batch.column("seq").to_pylist(), batch.column("doc").to_pylist()):
-                shape = shape_of(text)
-                first[shape] = min(seq, first.get(shape, seq))
-                if len(first) >= HELD_SHAPES:
-                    yield found()
-        yield found()
+            batch = batch.filter(batch.column("doc").is_valid())
+            shapes = pa.array(map(shape_of, batch.column("doc").to_pylist()), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, shapes], [*batch.schema.names, "shape"])
 
-    return docs.select("seq", "doc").mapInArrow(shape_part, f"shape {SHAPE}, seq bigint").groupBy("shape").agg(F.min("seq").alias("seq"))
+    return docs.mapInArrow(shape_part, T.StructType([*docs.schema.fields, T.StructField("shape", T.StringType())]))
 
 
-def settled_types(docs: DataFrame) -> dict[str, tuple[str, int]]:
-    """Per path the type that documents (seq, doc) settle when they arrive in the order of ``seq``, and which one does.
+def settled_types(shaped: DataFrame) -> dict[str, tuple[str, int]]:
+    """Per path the type that documents (seq, shape) settle when they arrive in the order of ``seq``, and which one does.
 
     Documents of one shape share their fate, so only the first of each can settle anything.
     Each round finds, per path still open, the first shape that fits what is settled. Taken
     in order, these are the next documents to settle a path, until one of them clashes with
     another; then a new round begins. The driver holds a row per path, as the index itself does.
     """
-    checkpoint_root(docs.sparkSession)
-    shapes = document_shapes(docs).checkpoint()
+    checkpoint_root(shaped.sparkSession)
+    shapes = shaped.groupBy("shape").agg(F.min("seq").alias("seq")).checkpoint()
     settled = {}
     while True:
         known = dict(settled)
@@ -76,24 +75,24 @@ def settled_types(docs: DataFrame) -> dict[str, tuple[str, int]]:
         def first_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = {}
             for batch in batches:
-                for pairs, seq in zip(batch.column("shape").to_pylist(), batch.column("seq").to_pylist()):
-                    shape = tuple((p["path"], p["type"]) for p in pairs)
-                    if all(p in known for p, _ in shape) or clashes(shape, seq, known):
+                for shape, seq in zip(batch.column("shape").to_pylist(), batch.column("seq").to_pylist()):
+                    paths = [path for path, _ in json.loads(shape)]
+                    if all(p in known for p in paths) or clashes(refusals(shape, known), seq):
                         continue
-                    for path, _ in shape:
+                    for path in paths:
                         if path not in known and (path not in first or seq < first[path][0]):
-                            first[path] = seq, pairs
-            columns = [pa.array(first, pa.string()), pa.array([s for s, _ in first.values()], pa.int64()), pa.array([p for _, p in first.values()], SHAPE_ARROW)]
+                            first[path] = seq, shape
+            columns = [pa.array(first, pa.string()), pa.array([s for s, _ in first.values()], pa.int64()), pa.array([p for _, p in first.values()], pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["path", "seq", "shape"])
 
-        firsts = shapes.mapInArrow(first_part, f"path string, seq bigint, shape {SHAPE}").groupBy("path").agg(F.min_by("shape", "seq").alias("shape"), F.min("seq").alias("seq"))
-        candidates = {r.seq: tuple(map(tuple, r.shape)) for r in firsts.collect()}
+        firsts = shapes.mapInArrow(first_part, "path string, seq bigint, shape string").groupBy("path").agg(F.min_by("shape", "seq").alias("shape"), F.min("seq").alias("seq"))
+        candidates = {r.seq: r.shape for r in firsts.collect()}
         if not candidates:
             return settled
         for seq, shape in sorted(candidates.items()):
-            if clashes(shape, seq, settled):
+            if clashes(refusals(shape, settled), seq):
                 break
-            for path, kind in shape:
+            for path, kind in json.loads(shape):
                 settled.setdefault(path, (kind, seq))
 
 
@@ -101,14 +100,22 @@ def check_types(docs: DataFrame) -> DataFrame:
     """``docs`` (seq, doc and further columns) with ``clashes``: the paths for which an index would refuse the document.
 
     The documents arrive in the order of ``seq``, which is unique. One that clashes is set
-    aside and settles nothing. The result does not depend on how rows are spread.
+    aside and settles nothing. Rows whose doc is null are left out. The result does not
+    depend on how rows are spread. Each document is parsed once, and kept with its shape.
     """
-    settled = settled_types(docs)
+    spark = docs.sparkSession
+    folder = run_folder(spark, "document_shapes")
+    with_shapes(docs).write.parquet(folder)
+    shaped = spark.read.parquet(folder)
+    settled, columns = settled_types(shaped), docs.columns
 
     def check_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch.column("seq").to_pylist(), batch.column("doc").to_pylist())
-            found = pa.array([clashes(shape_of(text), seq, settled) for seq, text in rows], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "clashes"])
-
-    return docs.mapInArrow(check_part, T.StructType([*docs.schema.fields, T.StructField("clashes", T.ArrayType(T.StringType()))]))
+            shapes = batch.column("shape").dictionary_encode()
+            refused = [refusals(shape, settled) for shape in shapes.dictionary.to_pylist()]
+            rows = zip(batch.column("seq").to_pylist(), shapes.indices.to_pylist())
+            found = pa.array([clashes(refused[k], seq) for seq, k in rows], pa.list_(pa.string()))
+            kept = batch.select(columns)
+            yield pa.RecordBatch.from_arrays([*kept.columns, found], [*kept.schema.names, "clashes"])
+
+    return shaped.mapInArrow(check_part, T.StructType([*docs.schema.fields, T.StructField("clashes", T.ArrayType(T.StringType()))]))

@@ -188,3 +188,21 @@ def test_a_repeated_load_stores_each_row_once(spark, sf001, tmp_path):
     twice = careful_loads.repeatable_load(docs.repartition(7), "lineitem", str(tmp_path / "spool")).collect()
     assert Counter(once) == Counter(twice)
     assert Counter(r.source for r in twice) == Counter(r.doc for r in docs.collect())
+
+
+def counting(spark):
+    """A function that returns texts as they are, and the counter of its calls."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def passed(text):
+        calls.add(1)
+        return text
+
+    return F.udf(passed, "string"), calls
+
+
+def test_type_checks_encode_each_document_once(spark):
+    passed, calls = counting(spark)
+    docs = spark.createDataFrame([(k, '{"a":%s}' % (k % 3 or '"x"')) for k in range(20)], "seq bigint, doc string")
+    got = check_types(docs.select("seq", passed("doc").alias("doc"))).collect()
+    assert {r.seq for r in got if r.clashes} == {k for k in range(20) if k % 3} and calls.value == 20
