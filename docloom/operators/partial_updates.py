@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterator
 from decimal import Decimal
 from itertools import groupby
+from json.encoder import encode_basestring_ascii
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,8 +54,10 @@ def json_text(value, marked: bool = False) -> str:
             for key, inner in item.items() if isinstance(item, dict) else ((None, v) for v in item):
                 comma = "," if len(pieces) > 1 else ""
                 mark = ("=" if isinstance(inner, Whole) else "+") if marked else ""
-                pieces += [(comma if key is None else f"{comma}{json.dumps(mark + key)}:",), inner]
+                pieces += [(comma if key is None else f"{comma}{encode_basestring_ascii(mark + key)}:",), inner]
             todo += reversed([*pieces, (closing,)])
+        elif isinstance(item, str):
+            parts.append(encode_basestring_ascii(item))
         else:
             parts.append(str(item) if isinstance(item, Decimal) else json.dumps(item))
     return "".join(parts)

@@ -206,3 +206,11 @@ def test_type_checks_encode_each_document_once(spark):
     docs = spark.createDataFrame([(k, '{"a":%s}' % (k % 3 or '"x"')) for k in range(20)], "seq bigint, doc string")
     got = check_types(docs.select("seq", passed("doc").alias("doc"))).collect()
     assert {r.seq for r in got if r.clashes} == {k for k in range(20) if k % 3} and calls.value == 20
+
+
+def test_partial_updates_encode_each_record_once(spark, data_dir, monkeypatch):
+    root, plain = f"{data_dir}/odd", careful_loads.nested_updates
+    passed, calls = counting(spark)
+    monkeypatch.setattr(careful_loads, "nested_updates", lambda *a: plain(*a).withColumn("doc", passed("doc")))
+    assert careful_loads.partial_update_load(spark, root).count() > 0
+    assert calls.value == plain(spark, root).count()
